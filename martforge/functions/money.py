@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
-_CENT = F.lit(Decimal("0.01"))
 
 
 def cents_to_dollars(cents: Column | str, decimal_places: int = 2) -> Column:
@@ -23,7 +22,7 @@ def cents_to_dollars(cents: Column | str, decimal_places: int = 2) -> Column:
     decimal ``round`` does (half away from zero).
     """
     c = F.col(cents) if isinstance(cents, str) else cents
-    dollars = c.cast("decimal(20,0)") * _CENT
+    dollars = c.cast("decimal(20,0)") * F.lit(Decimal("0.01"))
     return F.round(dollars, decimal_places).cast(MONEY)
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 # Statuses that make an order a paid order, whatever its payments say.
 PAID_ORDER_STATUSES = ("paid", "shipped", "completed")
 
-_ZERO_MONEY = F.lit(Decimal("0.00")).cast("decimal(28,2)")
+def _zero_money():
+    return F.lit(Decimal("0.00")).cast("decimal(28,2)")
 
 
 def order_item_aggregates(items: DataFrame) -> DataFrame:
@@ -41,10 +42,10 @@ def order_payment_aggregates(payments: DataFrame) -> DataFrame:
     status = F.col("payment_status")
     succeeded = status == "succeeded"
     return payments.groupBy("order_id").agg(
-        F.coalesce(F.sum(F.when(succeeded, F.col("payment_amount"))), _ZERO_MONEY)
+        F.coalesce(F.sum(F.when(succeeded, F.col("payment_amount"))), _zero_money())
         .cast("decimal(28,2)")
         .alias("paid_amount"),
-        F.coalesce(F.sum(F.when(status == "refunded", F.col("payment_amount"))), _ZERO_MONEY)
+        F.coalesce(F.sum(F.when(status == "refunded", F.col("payment_amount"))), _zero_money())
         .cast("decimal(28,2)")
         .alias("refunded_amount"),
         F.max(F.when(succeeded, F.col("paid_at"))).alias("last_paid_at"),
@@ -59,8 +60,8 @@ def orders_enriched(orders: DataFrame, item_aggs: DataFrame, payment_aggs: DataF
     ``is_paid_order`` follows the status alone and is NULL for a NULL status.
     """
     joined = orders.join(item_aggs, "order_id", "left").join(payment_aggs, "order_id", "left")
-    paid = F.coalesce(F.col("paid_amount"), _ZERO_MONEY)
-    refunded = F.coalesce(F.col("refunded_amount"), _ZERO_MONEY)
+    paid = F.coalesce(F.col("paid_amount"), _zero_money())
+    refunded = F.coalesce(F.col("refunded_amount"), _zero_money())
     return joined.select(
         "order_id",
         "customer_id",
@@ -70,7 +71,7 @@ def orders_enriched(orders: DataFrame, item_aggs: DataFrame, payment_aggs: DataF
         "updated_at",
         F.coalesce(F.col("line_count"), F.lit(0).cast("bigint")).alias("line_count"),
         F.coalesce(F.col("item_quantity"), F.lit(0).cast("bigint")).alias("item_quantity"),
-        F.coalesce(F.col("gross_order_amount"), _ZERO_MONEY).alias("gross_order_amount"),
+        F.coalesce(F.col("gross_order_amount"), _zero_money()).alias("gross_order_amount"),
         paid.alias("paid_amount"),
         refunded.alias("refunded_amount"),
         (paid - refunded).alias("net_paid_amount"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.plans.models import ShopModels
+from martforge.plans.shop_sql import over_models
 from martforge.sources.sinks import publish_view
 
 
@@ -87,3 +88,29 @@ def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
 def monthly_customer_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Monthly paid-order revenue per customer, sorted."""
     return ShopModels(spark, location).monthly_customer_revenue
+
+
+# The same models stated in SQL, for comparison in tests.
+STG_CUSTOMERS_SQL = over_models("select * from stg_customers")
+STG_ORDERS_SQL = over_models("select * from stg_orders")
+STG_ORDER_ITEMS_SQL = over_models("select * from stg_order_items")
+STG_PRODUCTS_SQL = over_models("select * from stg_products")
+STG_PAYMENTS_SQL = over_models("select * from stg_payments")
+ORDER_ITEM_AGGREGATES_SQL = over_models("select * from order_item_aggregates")
+ORDER_PAYMENT_AGGREGATES_SQL = over_models("select * from order_payment_aggregates")
+ORDERS_ENRICHED_SQL = over_models("select * from orders_enriched")
+FCT_ORDERS_SQL = over_models("select * from fct_orders")
+FCT_ORDER_ITEMS_SQL = over_models("select * from fct_order_items")
+CUSTOMER_ORDER_METRICS_SQL = over_models("select * from customer_order_metrics")
+DIM_CUSTOMERS_SQL = over_models("select * from dim_customers")
+DIM_PRODUCTS_SQL = over_models("select * from dim_products")
+MONTHLY_CUSTOMER_REVENUE_SQL = over_models(
+    """
+select date_trunc('month', order_date)::date as revenue_month, customer_id,
+       count(*)::bigint as order_count, sum(net_paid_amount)::decimal(28,2) as net_revenue
+from fct_orders
+where is_paid_order
+group by 1, 2
+order by revenue_month, customer_id nulls last
+"""
+)
