@@ -109,8 +109,11 @@ def graded(failures: Column, severity: Column | str = "error") -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(sev)
 
 
-def row_check_counts(df: DataFrame, checks: list[RowCheck]) -> DataFrame:
-    """Failure counts of many row checks in one pass: (check_name, failures, status)."""
+def row_check_counts(df: DataFrame, checks: list[RowCheck], with_severity: bool = False) -> DataFrame:
+    """Failure counts of many row checks in one pass: (check_name, failures, status).
+
+    ``with_severity`` adds each check's severity before the status.
+    """
     counts = df.agg(
         *[F.count(F.when(c.fails, F.lit(1))).alias(f"c{i}") for i, c in enumerate(checks)]
     )
@@ -129,20 +132,26 @@ def row_check_counts(df: DataFrame, checks: list[RowCheck]) -> DataFrame:
     return counts.select(stacked.alias("r")).select(
         "r.check_name",
         F.col("r.failures").cast("bigint").alias("failures"),
+        *([F.col("r.severity").alias("severity")] if with_severity else []),
         graded(F.col("r.failures"), F.col("r.severity")).alias("status"),
     )
 
 
-def count_result(name: str, failing: DataFrame, severity: str = "error") -> DataFrame:
+def count_result(name: str, failing: DataFrame, severity: str = "error", with_severity: bool = False) -> DataFrame:
     """One (check_name, failures, status) row counting the rows of ``failing``."""
     return failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(name).alias("check_name"), "failures", graded(F.col("failures"), severity).alias("status")
+        F.lit(name).alias("check_name"),
+        "failures",
+        *([F.lit(severity).alias("severity")] if with_severity else []),
+        graded(F.col("failures"), severity).alias("status"),
     )
 
 
-def unique_result(name: str, df: DataFrame, column: str, severity: str = "error") -> DataFrame:
+def unique_result(
+    name: str, df: DataFrame, column: str, severity: str = "error", with_severity: bool = False
+) -> DataFrame:
     """One result row counting the distinct values of ``column`` that repeat."""
-    return count_result(name, unique(df, column), severity)
+    return count_result(name, unique(df, column), severity, with_severity)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -61,18 +61,21 @@ def daily_revenue(
     )
 
 
-def monthly_customer_revenue(orders: DataFrame) -> DataFrame:
+def monthly_customer_revenue(orders: DataFrame, sort: bool = True) -> DataFrame:
     """Per month and customer, over paid orders: order count and net revenue.
 
     Sorted by month, then customer with NULL last; the sort is a range
-    shuffle, so it stays distributed.
+    shuffle, so it stays distributed.  ``sort=False`` leaves the rows unsorted
+    for callers that store or merge them.
     """
-    return (
+    monthly = (
         orders.where(F.col("is_paid_order"))
         .groupBy(month_start("order_date").alias("revenue_month"), "customer_id")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("net_paid_amount").cast("decimal(28,2)").alias("net_revenue"),
         )
-        .orderBy(F.col("revenue_month").asc(), F.col("customer_id").asc_nulls_last())
     )
+    if not sort:
+        return monthly
+    return monthly.orderBy(F.col("revenue_month").asc(), F.col("customer_id").asc_nulls_last())

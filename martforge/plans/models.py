@@ -22,24 +22,32 @@ class ShopModels:
     """Staged, intermediate and mart relations over the raw tables at ``location``.
 
     ``loaded_before`` replays the warehouse as it stood at that moment: every
-    raw table is cut to rows whose ``_loaded_at`` is earlier.
+    raw table is cut to rows whose ``_loaded_at`` is earlier.  ``tables``
+    supplies raw tables as DataFrames instead, for instance rows landed by a
+    stream so far.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        location: str,
+        location: str | None,
         minimum_order_date: dt.date | str = staging.DEFAULT_MINIMUM_ORDER_DATE,
         high_value_threshold: Decimal | int | str = marts.DEFAULT_HIGH_VALUE_THRESHOLD,
         loaded_before: dt.datetime | None = None,
+        tables: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.location = location
         self.minimum_order_date = minimum_order_date
         self.high_value_threshold = high_value_threshold
         self.loaded_before = loaded_before
+        self.tables = dict(tables or {})
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
+        if self.location is None:
+            raise KeyError(f"no raw table {name!r} given")
         return read_source(self.spark, self.location, name, self.loaded_before)
 
     # staging

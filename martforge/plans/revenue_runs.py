@@ -48,7 +48,7 @@ def daily_revenue_table(spark: SparkSession, root: str) -> StoredTable:
     is written by one task as one file.
     """
     return StoredTable(
-        spark, root, period_of=month_period("revenue_date"), sort_by=("revenue_date",), large_periods=False
+        spark, root, period_of=month_period("revenue_date"), sort_by=("revenue_date",), layout="hash"
     )
 
 
