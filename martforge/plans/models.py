@@ -13,6 +13,9 @@ from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martforge.functions import date_literal
 
 from martforge.operators import intermediate, marts, revenue, staging
 from martforge.sources.raw import read_source
@@ -35,6 +38,7 @@ class ShopModels:
         high_value_threshold: Decimal | int | str = marts.DEFAULT_HIGH_VALUE_THRESHOLD,
         loaded_before: dt.datetime | None = None,
         tables: dict[str, DataFrame] | None = None,
+        orders_dated_from: dt.date | None = None,
     ):
         self.spark = spark
         self.location = location
@@ -42,6 +46,29 @@ class ShopModels:
         self.high_value_threshold = high_value_threshold
         self.loaded_before = loaded_before
         self.tables = dict(tables or {})
+        self.orders_dated_from = orders_dated_from
+
+    def orders_from(self, start: dt.date) -> ShopModels:
+        """The same models cut to orders dated on or after ``start``.
+
+        Lines and payments are semi-joined to those orders *before* they are
+        aggregated, so an incremental run reads every line once but shuffles
+        and aggregates only the lines of its window.
+        """
+        return ShopModels(
+            self.spark,
+            self.location,
+            self.minimum_order_date,
+            self.high_value_threshold,
+            self.loaded_before,
+            self.tables,
+            start,
+        )
+
+    def _of_window(self, df: DataFrame) -> DataFrame:
+        if self.orders_dated_from is None:
+            return df
+        return df.join(self.stg_orders.select("order_id"), "order_id", "left_semi")
 
     def raw(self, name: str) -> DataFrame:
         if name in self.tables:
@@ -57,11 +84,14 @@ class ShopModels:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw("shop_orders"), self.minimum_order_date)
+        staged = staging.stg_orders(self.raw("shop_orders"), self.minimum_order_date)
+        if self.orders_dated_from is not None:
+            staged = staged.where(F.col("order_date") >= date_literal(self.orders_dated_from))
+        return staged
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return staging.stg_order_items(self.raw("shop_order_items"))
+        return self._of_window(staging.stg_order_items(self.raw("shop_order_items")))
 
     @cached_property
     def stg_products(self) -> DataFrame:
@@ -69,7 +99,7 @@ class ShopModels:
 
     @cached_property
     def stg_payments(self) -> DataFrame:
-        return staging.stg_payments(self.raw("shop_payments"))
+        return self._of_window(staging.stg_payments(self.raw("shop_payments")))
 
     # intermediates
     @cached_property

@@ -85,7 +85,7 @@ def refresh_daily_revenue(
 
     newest = table.read(periods=[max(snap.segments)], snapshot=snap) if snap.segments else None
     start = lookback_start(newest, "revenue_date", lookback_days)
-    window = lookback_slice(models.fct_orders, "order_date", start)
+    window = lookback_slice(models.orders_from(start).fct_orders, "order_date", start)
     updates = daily_revenue(window, stamp, extra_measures=extra_measures)
     stored_columns = [f.name for f in snap.schema.fields]
     updates = align_updates(stored_columns, updates, on_schema_change)
