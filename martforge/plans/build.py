@@ -22,6 +22,7 @@ from martforge.operators.revenue import daily_revenue
 from martforge.plans import checks
 from martforge.plans.history_runs import build_customer_history, read_history
 from martforge.plans.models import ShopModels
+from martforge.plans.shop_sql import over_models
 from martforge.plans.revenue_runs import DAILY_REVENUE_COLUMN_COMMENTS, DAILY_REVENUE_COMMENT, daily_revenue_table
 from martforge.schemas import FCT_ORDERS_CONTRACT, FCT_ORDERS_REQUIRED
 from martforge.sources.loading import check_seed, read_seed
@@ -318,3 +319,15 @@ def build_and_test(spark: SparkSession, location: str) -> DataFrame:
 
     step("snapshots", "shop_customers_snapshot", snapshot)
     return spark.createDataFrame(report, SUITE_SCHEMA)
+
+
+# The row counts of a build stated in SQL over the model CTEs, for comparison in tests.
+BUILD_MARTS_SQL = over_models(
+    """
+select 'fct_orders' as table_name, count(*)::bigint as row_count from fct_orders
+union all select 'fct_order_items', count(*) from fct_order_items
+union all select 'dim_customers', count(*) from dim_customers
+union all select 'dim_products', count(*) from dim_products
+union all select 'fct_daily_revenue', count(*) from daily_revenue
+"""
+)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martforge.operators import quality as q
 from martforge.operators.contracts import contract_violations
 from martforge.plans.models import ShopModels
+from martforge.plans.shop_sql import over_models
 from martforge.schemas import (
     FCT_ORDERS_CONTRACT,
     FCT_ORDERS_REQUIRED,
@@ -192,3 +193,161 @@ def source_freshness(spark: SparkSession, location: str, as_of: dt.datetime = DE
 def enforce_fct_orders_contract(spark: SparkSession, location: str) -> DataFrame:
     """Violations of the order fact's declared contract; empty when it conforms."""
     return contract_violations(ShopModels(spark, location).fct_orders, FCT_ORDERS_CONTRACT, FCT_ORDERS_REQUIRED)
+
+
+# The same checks stated in SQL over the model CTEs, for comparison in tests.
+def _raw_key_sql() -> str:
+    parts = []
+    for table, key in RAW_KEYS.items():
+        parts.append(f"select '{table}.{key}.not_null' as check_name, count(*) filter (where {key} is null) as f from {table}")
+        parts.append(
+            f"select '{table}.{key}.unique', count(*) from "
+            f"(select {key} from {table} where {key} is not null group by 1 having count(*) > 1)"
+        )
+    parts.append("select 'shop_orders.customer_id.not_null', count(*) filter (where customer_id is null) from shop_orders")
+    return (
+        "select check_name, f::bigint as failures, case when f = 0 then 'pass' else 'error' end as status from ("
+        + " union all ".join(parts)
+        + ")"
+    )
+
+
+RAW_KEY_CHECKS_SQL = _raw_key_sql()
+
+DUPLICATE_KEYS_SQL = over_models(
+    """
+select * from (
+  select 'stg_customers.customer_id' as check_name, customer_id::varchar as value, count(*)::bigint as occurrences
+  from stg_customers where customer_id is not null group by 2 having count(*) > 1
+  union all select 'stg_orders.order_id', order_id::varchar, count(*) from stg_orders
+  where order_id is not null group by 2 having count(*) > 1
+  union all select 'stg_order_items.order_item_id', order_item_id::varchar, count(*) from stg_order_items
+  where order_item_id is not null group by 2 having count(*) > 1
+  union all select 'stg_products.product_id', product_id::varchar, count(*) from stg_products
+  where product_id is not null group by 2 having count(*) > 1
+  union all select 'stg_payments.payment_id', payment_id::varchar, count(*) from stg_payments
+  where payment_id is not null group by 2 having count(*) > 1
+  union all select 'dim_customers.customer_id', customer_id::varchar, count(*) from dim_customers
+  where customer_id is not null group by 2 having count(*) > 1
+  union all select 'dim_customers.email', email, count(*) from dim_customers
+  where email is not null group by 2 having count(*) > 1
+)
+"""
+)
+
+RELATIONSHIP_VIOLATIONS_SQL = over_models(
+    """
+select 'stg_orders.customer_id -> stg_customers' as check_name, order_id as row_id, customer_id as missing_value
+from stg_orders where customer_id is not null and customer_id not in (select customer_id from stg_customers where customer_id is not null)
+union all
+select 'stg_order_items.order_id -> stg_orders', order_item_id, order_id
+from stg_order_items where order_id is not null and order_id not in (select order_id from stg_orders where order_id is not null)
+union all
+select 'stg_order_items.product_id -> stg_products', order_item_id, product_id
+from stg_order_items where product_id is not null and product_id not in (select product_id from stg_products where product_id is not null)
+union all
+select 'stg_payments.order_id -> stg_orders', payment_id, order_id
+from stg_payments where order_id is not null and order_id not in (select order_id from stg_orders where order_id is not null)
+union all
+select 'fct_orders.customer_id -> dim_customers', order_id, customer_id
+from fct_orders where customer_id is not null and customer_id not in (select customer_id from dim_customers where customer_id is not null)
+union all
+select 'fct_order_items.order_id -> fct_orders', order_item_id, order_id
+from fct_order_items where order_id is not null and order_id not in (select order_id from fct_orders where order_id is not null)
+union all
+select 'fct_order_items.product_id -> dim_products', order_item_id, product_id
+from fct_order_items where product_id is not null and product_id not in (select product_id from dim_products where product_id is not null)
+"""
+)
+
+ACCEPTED_VALUE_VIOLATIONS_SQL = over_models(
+    """
+select 'stg_customers.country_code' as check_name, country_code as value, count(*)::bigint as occurrences
+from stg_customers where country_code is not null and country_code not in ('VN', 'SG', 'TH') group by 2
+union all
+select 'stg_orders.order_status', order_status, count(*) from stg_orders
+where order_status is not null and order_status not in ('placed', 'paid', 'shipped', 'completed', 'cancelled') group by 2
+union all
+select 'dim_customers.customer_segment', customer_segment, count(*) from dim_customers
+where customer_segment is not null and customer_segment not in ('high_value', 'active', 'prospect') group by 2
+"""
+)
+
+NONPOSITIVE_VALUES_SQL = over_models(
+    """
+select check_name, f::bigint as failures, case when f = 0 then 'pass' else 'error' end as status from (
+  select 'stg_order_items.quantity' as check_name, count(*) filter (where quantity <= 0) as f from stg_order_items
+  union all select 'fct_orders.gross_order_amount', count(*) filter (where gross_order_amount <= 0) from fct_orders
+  union all select 'fct_daily_revenue.order_count', count(*) filter (where order_count <= 0) from daily_revenue
+)
+"""
+)
+
+FUTURE_DATES_SQL = over_models(
+    """
+select check_name, f::bigint as failures, case when f = 0 then 'pass' else 'error' end as status from (
+  select 'stg_orders.order_date' as check_name, count(*) filter (where order_date > date '2026-01-03') as f
+  from stg_orders
+  union all select 'fct_daily_revenue.revenue_date', count(*) filter (where revenue_date > date '2026-01-03')
+  from daily_revenue
+)
+"""
+)
+
+
+def _missing_sql() -> str:
+    parts = []
+    for table in RAW_TABLES:
+        for f in RAW_SCHEMAS[table].fields:
+            if (table, f.name) in NULLABLE_RAW_COLUMNS:
+                continue
+            parts.append(
+                f"select '{table}' as table_name, '{f.name}' as column_name, "
+                f"count(*) filter (where {f.name} is null) as n from {table}"
+            )
+    return (
+        "select table_name, column_name, n::bigint as null_rows from ("
+        + " union all ".join(parts)
+        + ") where n > 0"
+    )
+
+
+MISSING_REQUIRED_VALUES_SQL = _missing_sql()
+
+ORDER_AMOUNT_MISMATCH_SQL = over_models(
+    """
+select o.order_id, o.gross_order_amount, e.expected_amount
+from fct_orders o
+join (select order_id, sum(line_amount)::decimal(28,2) as expected_amount from fct_order_items group by 1) e
+  using (order_id)
+where abs(o.gross_order_amount - e.expected_amount) > 0.01
+"""
+)
+
+PAID_ORDERS_WITHOUT_PAYMENT_SQL = over_models(
+    """
+select order_id, order_status, paid_amount from fct_orders where is_paid_order and paid_amount <= 0
+"""
+)
+
+SOURCE_FRESHNESS_SQL = """
+with t as (
+  select 'shop_customers' as table_name, max(_loaded_at) as max_loaded_at from shop_customers
+  union all select 'shop_orders', max(_loaded_at) from shop_orders
+  union all select 'shop_order_items', max(_loaded_at) from shop_order_items
+  union all select 'shop_products', max(_loaded_at) from shop_products
+  union all select 'shop_payments', max(_loaded_at) from shop_payments
+), a as (
+  select table_name, max_loaded_at,
+         floor(epoch_us(timestamp '2026-01-03 00:00:00') - epoch_us(max_loaded_at)) // 1000000 as age
+  from t
+)
+select table_name, max_loaded_at, age::bigint as age_seconds,
+       case when max_loaded_at is null or age > 259200 then 'error' when age > 86400 then 'warn' else 'pass' end
+         as status
+from a
+"""
+
+ENFORCE_FCT_ORDERS_CONTRACT_SQL = """
+select 'order_id' as column_name, 'null' as problem, 0::bigint as rows where false
+"""

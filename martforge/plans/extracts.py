@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import iso_day_of_week, mask_email, month_start
 from martforge.plans.models import ShopModels
+from martforge.plans.shop_sql import over_models
 from martforge.sources.storage import new_workspace
 from martforge.sources.tables import StoredTable
 
@@ -94,3 +95,37 @@ def daily_revenue_calendar(spark: SparkSession, location: str) -> DataFrame:
     """Daily revenue over every calendar day of the order range."""
     m = ShopModels(spark, location)
     return revenue_calendar(calendar_spine(m.stg_orders, "order_date"), m.daily_revenue)
+
+
+# The same extracts stated in SQL over the model CTEs, for comparison in tests.
+DATE_SPINE_SQL = over_models(
+    """
+select d::date as date_day, isodow(d)::int as day_of_week, date_trunc('month', d)::date as month_start
+from (select unnest(generate_series(min(order_date)::timestamp, max(order_date)::timestamp, interval 1 day)) as d
+      from stg_orders)
+"""
+)
+DAILY_REVENUE_CALENDAR_SQL = over_models(
+    """
+, spine as (
+  select unnest(generate_series(min(order_date)::timestamp, max(order_date)::timestamp, interval 1 day))::date as date_day
+  from stg_orders
+)
+select s.date_day, coalesce(r.order_count, 0)::bigint as order_count,
+       coalesce(r.paid_order_count, 0)::bigint as paid_order_count,
+       coalesce(r.gross_order_amount, 0)::decimal(18,2) as gross_order_amount,
+       coalesce(r.net_revenue, 0)::decimal(18,2) as net_revenue, r.average_paid_order_value
+from spine s left join daily_revenue r on r.revenue_date = s.date_day
+"""
+)
+RESTRICTED_CUSTOMER_EXTRACT_SQL = over_models(
+    """
+select customer_id, country_code,
+       case when email is null then null
+            when position('@' in email) = 0 then '***'
+            else left(email, 1) || '***' || substr(email, length(email) - strpos(reverse(email), '@') + 1)
+       end as masked_email,
+       customer_segment, lifetime_order_count, lifetime_value
+from dim_customers where country_code = 'SG'
+"""
+)

@@ -34,3 +34,24 @@ def load_status_seed(spark: SparkSession, location: str) -> DataFrame:
     """Load the order-status lookup as a stored table, failing on a bad or repeated status."""
     target = StoredTable(spark, f"{new_workspace(spark, 'load_status_seed')}/order_status_seed")
     return load_seed(read_seed(spark, table_path(location, "order_status_seed")), target, "load order_status_seed")
+
+
+# The same loads stated in SQL, for comparison in tests.
+LOAD_STATUS_SEED_SQL = "select order_status, status_group, is_terminal from order_status_seed"
+
+
+def _load_counts_sql() -> str:
+    parts = []
+    for name in RAW_TABLES:
+        faults = [f"{f.name} is null" for f in RAW_SCHEMAS[name].fields if (name, f.name) not in NULLABLE_RAW_COLUMNS]
+        faults += [f"length({col}) > {n}" for (table, col), n in RAW_MAX_LENGTHS.items() if table == name]
+        bad = " or ".join(faults)
+        parts.append(
+            f"select '{name}' as table_name, count(*)::bigint as rows_read, "
+            f"(count(*) filter (where not coalesce({bad}, false)))::bigint as rows_loaded, "
+            f"(count(*) filter (where coalesce({bad}, false)))::bigint as rows_rejected from {name}"
+        )
+    return " union all ".join(parts)
+
+
+LOAD_RAW_SOURCES_SQL = _load_counts_sql()

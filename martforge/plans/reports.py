@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators import reports
 from martforge.plans.models import ShopModels
+from martforge.plans.shop_sql import over_models
 
 DEFAULT_AS_OF_DATE = dt.date(2026, 1, 3)
 
@@ -108,3 +109,170 @@ def approx_monthly_paying_customers(spark: SparkSession, location: str) -> DataF
 def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate gross order value quantiles per month."""
     return reports.approx_order_value_quantiles(ShopModels(spark, location).fct_orders)
+
+
+# The same reports stated in SQL over the model CTEs, for comparison in tests.
+PRODUCT_CATEGORY_MARGIN_MONTHLY_SQL = over_models(
+    """
+select date_trunc('month', f.order_date)::date as order_month, p.product_category,
+       count(*)::bigint as line_count, sum(f.quantity)::bigint as quantity,
+       sum(f.line_amount)::decimal(28,2) as revenue, sum(f.line_cost)::decimal(28,2) as cost,
+       sum(f.gross_margin)::decimal(28,2) as margin
+from fct_order_items f join dim_products p using (product_id)
+where f.order_status is not null and f.order_status <> 'cancelled'
+group by 1, 2
+"""
+)
+TOP_PRODUCTS_BY_MARGIN_SQL = over_models(
+    """
+select (row_number() over (order by total_margin desc, product_id))::int as product_rank,
+       product_id, product_name, total_margin, line_count
+from (
+    select f.product_id, p.product_name, sum(f.gross_margin)::decimal(28,2) as total_margin,
+           count(*)::bigint as line_count
+    from fct_order_items f join dim_products p using (product_id)
+    where f.order_status is not null and f.order_status <> 'cancelled'
+    group by 1, 2
+) t
+qualify product_rank <= 20
+"""
+)
+NEGATIVE_MARGIN_PRODUCTS_SQL = over_models(
+    """
+select f.product_id, p.product_name, count(*)::bigint as loss_lines, sum(f.quantity)::bigint as loss_quantity,
+       sum(f.gross_margin)::decimal(28,2) as total_loss
+from fct_order_items f join dim_products p using (product_id)
+where f.order_status is not null and f.order_status <> 'cancelled' and f.gross_margin < 0
+group by 1, 2
+"""
+)
+PAYMENT_METHOD_MIX_MONTHLY_SQL = over_models(
+    """
+select date_trunc('month', paid_at)::date as paid_month, payment_method,
+       count(*)::bigint as payment_count, sum(payment_amount)::decimal(28,2) as amount
+from stg_payments where payment_status = 'succeeded' and paid_at is not null
+group by 1, 2
+"""
+)
+FAILED_PAYMENT_RATE_BY_METHOD_SQL = over_models(
+    """
+select payment_method, count(*)::bigint as attempts,
+       (count(*) filter (where payment_status = 'failed'))::bigint as failed,
+       (count(*) filter (where payment_status = 'failed'))::double / count(*) as failure_rate
+from stg_payments where payment_status in ('succeeded', 'failed')
+group by 1
+"""
+)
+DAILY_CASH_RECEIVED_SQL = over_models(
+    """
+select paid_at::date as paid_date,
+       coalesce(sum(payment_amount) filter (where payment_status = 'succeeded'), 0)::decimal(28,2) as received,
+       coalesce(sum(payment_amount) filter (where payment_status = 'refunded'), 0)::decimal(28,2) as refunded,
+       (coalesce(sum(payment_amount) filter (where payment_status = 'succeeded'), 0)
+        - coalesce(sum(payment_amount) filter (where payment_status = 'refunded'), 0))::decimal(29,2) as net_cash,
+       count(*)::bigint as payment_count
+from stg_payments where paid_at is not null and payment_status in ('succeeded', 'refunded')
+group by 1
+"""
+)
+REFUND_SUMMARY_MONTHLY_SQL = over_models(
+    """
+select date_trunc('month', order_date)::date as order_month, count(*)::bigint as order_count,
+       (count(*) filter (where refunded_amount > 0))::bigint as refunded_order_count,
+       sum(paid_amount)::decimal(28,2) as paid_amount, sum(refunded_amount)::decimal(28,2) as refunded_amount
+from fct_orders where order_status is not null and order_status <> 'cancelled'
+group by 1
+"""
+)
+PAYMENT_GROSS_RECONCILIATION_SQL = over_models(
+    """
+select date_trunc('month', order_date)::date as order_month, count(*)::bigint as order_count,
+       (count(*) filter (where paid_amount = gross_order_amount))::bigint as exact_count,
+       (count(*) filter (where paid_amount < gross_order_amount))::bigint as underpaid_count,
+       (count(*) filter (where paid_amount > gross_order_amount))::bigint as overpaid_count,
+       coalesce(sum(gross_order_amount - paid_amount) filter (where paid_amount < gross_order_amount), 0)::decimal(28,2)
+           as shortfall,
+       coalesce(sum(paid_amount - gross_order_amount) filter (where paid_amount > gross_order_amount), 0)::decimal(28,2)
+           as excess
+from fct_orders where is_paid_order
+group by 1
+"""
+)
+CUSTOMER_COHORT_REVENUE_SQL = over_models(
+    """
+, q as (
+    select customer_id, date_trunc('month', order_date)::date as m, net_paid_amount
+    from fct_orders
+    where customer_id is not null and order_status is not null and order_status <> 'cancelled'
+), c as (select customer_id, min(m) as cohort_month from q group by 1)
+select c.cohort_month,
+       ((year(q.m) - year(c.cohort_month)) * 12 + month(q.m) - month(c.cohort_month))::int as months_since,
+       count(distinct q.customer_id)::bigint as customers, count(*)::bigint as order_count,
+       sum(q.net_paid_amount)::decimal(28,2) as net_revenue
+from q join c using (customer_id)
+group by 1, 2
+"""
+)
+REPEAT_CUSTOMER_RATE_MONTHLY_SQL = over_models(
+    """
+, p as (
+    select distinct customer_id, date_trunc('month', order_date)::date as m
+    from fct_orders where is_paid_order and customer_id is not null
+), f as (select customer_id, min(m) as first_m from p group by 1)
+select p.m as order_month, count(*)::bigint as paying_customers,
+       (count(*) filter (where p.m > f.first_m))::bigint as returning_customers,
+       (count(*) filter (where p.m = f.first_m))::bigint as new_customers
+from p join f using (customer_id)
+group by 1
+"""
+)
+REVENUE_BY_COUNTRY_MONTHLY_SQL = over_models(
+    """
+select date_trunc('month', o.order_date)::date as order_month, c.country_code,
+       count(*)::bigint as order_count, sum(o.net_paid_amount)::decimal(28,2) as net_revenue
+from fct_orders o left join dim_customers c on c.customer_id = o.customer_id
+where o.order_status is not null and o.order_status <> 'cancelled'
+group by 1, 2
+"""
+)
+CUSTOMER_SEGMENT_SUMMARY_SQL = over_models(
+    """
+select customer_segment, country_code, count(*)::bigint as customers,
+       sum(lifetime_value)::decimal(28,2) as lifetime_value, sum(lifetime_order_count)::bigint as lifetime_order_count
+from dim_customers group by 1, 2
+"""
+)
+TOP_CUSTOMERS_BY_VALUE_SQL = over_models(
+    """
+select (row_number() over (order by lifetime_value desc, customer_id))::int as customer_rank,
+       customer_id, customer_name, country_code, lifetime_order_count, lifetime_value, customer_segment
+from dim_customers
+qualify customer_rank <= 100
+"""
+)
+ORDERS_BY_STATUS_GROUP_SQL = over_models(
+    """
+select date_trunc('month', o.order_date)::date as order_month, s.status_group,
+       count(*)::bigint as order_count, (count(*) filter (where s.is_terminal))::bigint as terminal_order_count
+from stg_orders o left join order_status_seed s on s.order_status = o.order_status
+group by 1, 2
+"""
+)
+STALE_OPEN_ORDERS_SQL = over_models(
+    """
+select o.order_id, o.customer_id, o.order_status, s.status_group, o.order_date,
+       (date '2026-01-03' - o.order_date)::int as age_days
+from stg_orders o join order_status_seed s on s.order_status = o.order_status
+where not s.is_terminal and o.order_date <= date '2026-01-03' - 14
+"""
+)
+LATE_LOADED_ORDERS_SQL = over_models(
+    """
+select order_date, count(*)::bigint as order_count,
+       (count(*) filter (where order_date < _loaded_at::date - 4))::bigint as late_order_count,
+       max(_loaded_at::date - order_date) filter (where order_date < _loaded_at::date - 4)::int as max_delay_days
+from stg_orders
+group by 1
+having count(*) filter (where order_date < _loaded_at::date - 4) > 0
+"""
+)

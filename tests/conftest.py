@@ -41,3 +41,12 @@ def tiny() -> str:
 @pytest.fixture(scope="session")
 def small() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path

@@ -40,3 +40,8 @@ def test_monthly_customer_revenue_sorted(spark, small):
     assert_same_rows(
         marts.monthly_customer_revenue(spark, small), marts.MONTHLY_CUSTOMER_REVENUE_SQL, small, ordered=True
     )
+
+
+@pytest.mark.parametrize("name,sql", MODELS, ids=[m[0] for m in MODELS])
+def test_model_matches_sql_on_odd_rows(spark, odd, name, sql):
+    assert_same_rows(getattr(marts, name)(spark, odd), sql, odd)
