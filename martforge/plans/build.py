@@ -20,7 +20,7 @@ from martforge.operators import quality as q
 from martforge.operators.contracts import enforce_contract
 from martforge.operators.revenue import daily_revenue
 from martforge.plans import checks
-from martforge.plans.history_runs import build_customer_history, read_history
+from martforge.plans.history_runs import build_customer_history, history_table, read_history
 from martforge.plans.models import ShopModels
 from martforge.plans.shop_sql import over_models
 from martforge.plans.revenue_runs import DAILY_REVENUE_COLUMN_COMMENTS, DAILY_REVENUE_COMMENT, daily_revenue_table
@@ -264,8 +264,8 @@ def run_quality_suite(spark: SparkSession, location: str) -> DataFrame:
     uniqueness check is one grouping and each relationship one anti join.
     """
     models = ShopModels(spark, location)
-    history_table = StoredTable(spark, new_workspace(spark, "quality_suite_history"))
-    history = read_history(build_customer_history(spark, location, history_table))
+    table = history_table(spark, new_workspace(spark, "quality_suite_history"))
+    history = read_history(build_customer_history(spark, location, table))
     layers = declared_layers(models, _seed(spark, location), history)
     return q.union_all([layer.frame() for layer in layers])
 
@@ -313,7 +313,7 @@ def build_and_test(spark: SparkSession, location: str) -> DataFrame:
         run_checks(layers["finance"])
 
     def snapshot() -> None:
-        history = read_history(build_customer_history(spark, location, StoredTable(spark, f"{warehouse}/snapshots")))
+        history = read_history(build_customer_history(spark, location, history_table(spark, f"{warehouse}/snapshots")))
         snapshots = declared_layers(models, seed, history)[-1]
         run_checks(snapshots)
 

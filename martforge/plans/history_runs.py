@@ -39,7 +39,13 @@ def snapshot_run(
     label: str,
     invalidate_hard_deletes: bool = True,
 ) -> None:
-    """Apply one snapshot of ``source`` to the stored history and commit it."""
+    """Apply one snapshot of ``source`` to the stored history and commit it.
+
+    The next open set and the versions this run closes come out of one join
+    and are written by one job, split into the ``open`` segment (replaced)
+    and a new closed segment (added); earlier closed segments stay as they
+    are.
+    """
     source = source.select(*HISTORY_SOURCE_COLUMNS)
     snap = table.snapshot()
     if snap is None:
@@ -52,11 +58,14 @@ def snapshot_run(
     next_open, closed = snapshot_changes(
         open_rows, last_close, source, "customer_id", "updated_at", as_of, invalidate_hard_deletes
     )
-    table.write_segments(
-        {OPEN_SEGMENT: next_open, f"closed {len(closed_names) + 1:06d}": closed},
-        label,
-        comment="Type-2 history of customers; open versions have a NULL dbt_valid_to.",
-    )
+    closed_name = f"closed-{len(closed_names) + 1:06d}"
+    table.period_of = lambda df: F.when(F.col(VALID_TO).isNull(), F.lit(OPEN_SEGMENT)).otherwise(F.lit(closed_name))
+    table.replace_periods(next_open.unionByName(closed), label, periods=[OPEN_SEGMENT])
+
+
+def history_table(spark: SparkSession, root: str) -> StoredTable:
+    """A stored customer history: an ``open`` segment and one closed segment per run."""
+    return StoredTable(spark, root, layout="as_is")
 
 
 def extract_times(spark: SparkSession, location: str) -> list[dt.datetime]:
@@ -90,7 +99,7 @@ def read_history(table: StoredTable) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, location: str, invalidate_hard_deletes: bool = True) -> DataFrame:
-    table = StoredTable(spark, new_workspace(spark, "customer_history"))
+    table = history_table(spark, new_workspace(spark, "customer_history"))
     return read_history(build_customer_history(spark, location, table, invalidate_hard_deletes))
 
 
@@ -228,4 +237,6 @@ def order_country_at_order_time(spark: SparkSession, location: str) -> DataFrame
     """Orders with the customer's country from history at order time and from the dimension."""
     m = ShopModels(spark, location)
     history = customer_history_from_extracts(spark, location)
-    return country_at_order_time(m.stg_orders, history, m.dim_customers)
+    # The dimension's country is the staged value, one row per staged
+    # customer, so the staged table gives it without the order metrics.
+    return country_at_order_time(m.stg_orders, history, m.stg_customers)

@@ -78,9 +78,8 @@ def test_history_matches_simulation(spark, tiny, invalidate):
 
 def test_rerun_changes_nothing(spark, tiny):
     from martforge.sources.storage import new_workspace
-    from martforge.sources.tables import StoredTable
 
-    table = StoredTable(spark, new_workspace(spark, "history-rerun"))
+    table = history_runs.history_table(spark, new_workspace(spark, "history-rerun"))
     history_runs.build_customer_history(spark, tiny, table)
     before = sorted(map(tuple, history_runs.read_history(table).collect()), key=str)
     source = spark.read.parquet(os.path.join(tiny, "shop_customers.parquet"))
