@@ -373,3 +373,28 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
         F.col("q")[2].cast(MONEY).alias("p99_gross"),
         "order_count",
     )
+
+
+def payment_latency_by_method(orders: DataFrame, payments: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long orders wait for their first successful payment, per method of that payment.
+
+    Each order's first success is the earliest ``paid_at`` among its
+    succeeded payments (ties by method name), found by one partial
+    aggregate per order; the order's creation time comes from a join on the
+    order id.  Latency is in hours; a payment stamped before its order was
+    created gives a negative latency and is counted apart.
+    """
+    ok = payments.where((F.col("payment_status") == "succeeded") & F.col("paid_at").isNotNull())
+    first = ok.groupBy("order_id").agg(F.min(F.struct("paid_at", "payment_method")).alias("f"))
+    waits = first.join(orders.select("order_id", "created_at"), "order_id", "inner").select(
+        F.col("f.payment_method").alias("payment_method"),
+        (F.timestamp_diff("SECOND", F.col("created_at"), F.col("f.paid_at")) / F.lit(3600.0)).alias("hours"),
+    )
+    q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
+    return waits.groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("hours").alias("avg_latency_hours"),
+        q[0].alias("p50_latency_hours"),
+        q[1].alias("p90_latency_hours"),
+        F.count(F.when(F.col("hours") < 0, F.lit(1))).alias("negative_latency_orders"),
+    )

@@ -276,3 +276,9 @@ group by 1
 having count(*) filter (where order_date < _loaded_at::date - 4) > 0
 """
 )
+
+
+def payment_latency_by_method(spark: SparkSession, location: str) -> DataFrame:
+    """Hours from order creation to first successful payment, per payment method."""
+    m = ShopModels(spark, location)
+    return reports.payment_latency_by_method(m.stg_orders, m.stg_payments)

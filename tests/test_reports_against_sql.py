@@ -31,3 +31,35 @@ REPORTS = [
 def test_report_matches_sql(spark, small, name):
     sql = getattr(reports, f"{name.upper()}_SQL")
     assert_same_rows(getattr(reports, name)(spark, small), sql, small)
+
+
+def test_payment_latency_by_method(spark, small):
+    from tests.compare import run_duckdb
+
+    got = {r.payment_method: r for r in reports.payment_latency_by_method(spark, small).collect()}
+    sql = reports.over_models(
+        """
+, f as (
+  select order_id, arg_min(payment_method, (paid_at, payment_method)) as payment_method, min(paid_at) as paid_at
+  from stg_payments where payment_status = 'succeeded' and paid_at is not null group by 1
+), w as (
+  select f.payment_method, (epoch(f.paid_at) - epoch(o.created_at)) / 3600.0 as hours
+  from f join stg_orders o using (order_id)
+)
+select payment_method, count(*) as orders, avg(hours) as avg_hours,
+       list_sort(list(hours)) as hs, count(*) filter (where hours < 0) as neg
+from w group by 1
+"""
+    )
+    _, rows = run_duckdb(sql, small)
+    assert len(rows) == len(got)
+    for method, n, avg, hs, neg in rows:
+        r = got[method]
+        assert (r.orders, r.negative_latency_orders) == (n, neg)
+        assert abs(r.avg_latency_hours - avg) < 1e-6
+        for q, v in ((0.5, r.p50_latency_hours), (0.9, r.p90_latency_hours)):
+            import math
+
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, x in enumerate(hs) if abs(x - v) < 1e-9]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1
