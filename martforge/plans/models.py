@@ -39,6 +39,7 @@ class ShopModels:
         loaded_before: dt.datetime | None = None,
         tables: dict[str, DataFrame] | None = None,
         orders_dated_from: dt.date | None = None,
+        order_ids: DataFrame | None = None,
     ):
         self.spark = spark
         self.location = location
@@ -47,6 +48,7 @@ class ShopModels:
         self.loaded_before = loaded_before
         self.tables = dict(tables or {})
         self.orders_dated_from = orders_dated_from
+        self.order_ids = order_ids
 
     def orders_from(self, start: dt.date) -> ShopModels:
         """The same models cut to orders dated on or after ``start``.
@@ -65,8 +67,25 @@ class ShopModels:
             start,
         )
 
+    def for_orders(self, order_ids: DataFrame) -> ShopModels:
+        """The same models cut to the orders whose ids ``order_ids`` lists.
+
+        As with ``orders_from``, lines and payments are cut before they are
+        aggregated, so the work follows the number of orders asked for.
+        """
+        return ShopModels(
+            self.spark,
+            self.location,
+            self.minimum_order_date,
+            self.high_value_threshold,
+            self.loaded_before,
+            self.tables,
+            self.orders_dated_from,
+            order_ids.select("order_id"),
+        )
+
     def _of_window(self, df: DataFrame) -> DataFrame:
-        if self.orders_dated_from is None:
+        if self.orders_dated_from is None and self.order_ids is None:
             return df
         return df.join(self.stg_orders.select("order_id"), "order_id", "left_semi")
 
@@ -87,6 +106,8 @@ class ShopModels:
         staged = staging.stg_orders(self.raw("shop_orders"), self.minimum_order_date)
         if self.orders_dated_from is not None:
             staged = staged.where(F.col("order_date") >= date_literal(self.orders_dated_from))
+        if self.order_ids is not None:
+            staged = staged.join(self.order_ids, "order_id", "left_semi")
         return staged
 
     @cached_property

@@ -31,6 +31,7 @@ def monthly_revenue_table(spark: SparkSession, root: str) -> StoredTable:
 
 
 def _groups_of(orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """The (month, customer) groups of the staged orders listed in ``changed``."""
     return orders.join(changed, "order_id", "left_semi").select(
         month_start("order_date").alias("revenue_month"), "customer_id"
     )
@@ -41,16 +42,17 @@ def refresh_monthly_revenue(
 ) -> list[str]:
     """Bring the stored table from the state of ``before`` to that of ``now``.
 
-    ``since`` is the load time from which rows count as changes.  Returns the
-    months rewritten.
+    ``since`` is the load time from which rows count as changes.  Group keys
+    come from the staged orders alone; the order fact is then computed only
+    for the orders of touched groups, with their lines and payments cut to
+    those orders before aggregating.  Returns the months rewritten.
     """
     raw = [now.raw("shop_orders"), now.raw("shop_order_items"), now.raw("shop_payments")]
     changed = changed_keys([r.select("order_id", "_loaded_at") for r in raw], "order_id", "_loaded_at", since)
-    touched = _groups_of(before.fct_orders, changed).unionByName(_groups_of(now.fct_orders, changed)).distinct()
-    # Recompute the touched groups from all of their orders, not only the changed ones.
-    month_orders = now.fct_orders.withColumn("revenue_month", month_start("order_date"))
-    in_touched = month_orders.join(touched, null_safe_match(month_orders, touched, GROUP_KEYS), "left_semi")
-    recomputed = monthly_customer_revenue(in_touched.drop("revenue_month"), sort=False)
+    touched = _groups_of(before.stg_orders, changed).unionByName(_groups_of(now.stg_orders, changed)).distinct()
+    grouped = now.stg_orders.withColumn("revenue_month", month_start("order_date"))
+    members = grouped.join(touched, null_safe_match(grouped, touched, GROUP_KEYS), "left_semi").select("order_id")
+    recomputed = monthly_customer_revenue(now.for_orders(members).fct_orders, sort=False)
     snap = table.snapshot()
     months = sorted({str(r[0]) for r in touched.select(month_period("revenue_month")(touched)).distinct().collect()})
     stored = table.read(periods=[m for m in months if m in snap.segments], snapshot=snap)
