@@ -26,17 +26,32 @@ def batch_label(batch_id: int) -> str:
     return f"batch {batch_id:012d}"
 
 
-def append_once(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch's rows unless that batch is already committed."""
+def append_once(table: StoredTable, batch: DataFrame, batch_id: int, compact_after: int = 64) -> None:
+    """Append a micro-batch's rows unless that batch is already committed.
+
+    Once the log holds more than ``compact_after`` segments it is folded
+    into one segment of the latest row per order, so a long-running stream
+    keeps a bounded log.  The compaction commits under a label that sorts
+    after the batch's own and before the next batch's, so a replay still
+    recognises both.
+    """
     label = batch_label(batch_id)
     snap = table.snapshot()
     if snap is not None and snap.label >= label:
         return
     table.append(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), label)
+    if len(table.snapshot().segments) > compact_after:
+        folded = current_totals(table).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        table.replace_all(folded, f"{label} compacted")
 
 
 def payment_aggregates_stream(
-    spark: SparkSession, landing: str, changes: StoredTable, checkpoint: str, max_files_per_trigger: int = 32
+    spark: SparkSession,
+    landing: str,
+    changes: StoredTable,
+    checkpoint: str,
+    max_files_per_trigger: int = 32,
+    compact_after: int = 64,
 ) -> StoredTable:
     """Fold every landed payment file not yet seen into the per-order totals."""
     raw = (
@@ -47,7 +62,7 @@ def payment_aggregates_stream(
     totals = order_payment_aggregates(stg_payments(raw))
     query = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: append_once(changes, batch, batch_id))
+        .foreachBatch(lambda batch, batch_id: append_once(changes, batch, batch_id, compact_after))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

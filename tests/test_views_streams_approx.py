@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,19 @@ def test_odd_rows_flow_through_the_history(spark, odd):
         "dbt_scd_id.not_null", "dbt_scd_id.unique", "customer_id.not_null", "valid_range.ordered",
         "open_versions.at_most_one"}
     assert os.path.isdir(odd)
+
+
+def test_change_log_compaction_keeps_the_latest_rows(spark):
+    from martforge.streaming.payment_aggregates import append_once
+
+    changes = StoredTable(spark, new_workspace(spark, "compact"))
+    schema = "order_id bigint, paid_amount decimal(28,2), refunded_amount decimal(28,2), " \
+             "last_paid_at timestamp_ntz, failed_payment_count bigint"
+    for batch_id in range(5):
+        rows = [(1, Decimal(batch_id), Decimal(0), None, batch_id), (batch_id + 10, Decimal(1), Decimal(0), None, 0)]
+        append_once(changes, spark.createDataFrame(rows, schema), batch_id, compact_after=2)
+    replayed = spark.createDataFrame([(1, Decimal(99), Decimal(0), None, 99)], schema)
+    append_once(changes, replayed, 3, compact_after=2)
+    assert len(changes.snapshot().segments) <= 2
+    got = {r.order_id: r.failed_payment_count for r in current_totals(changes).collect()}
+    assert got == {1: 4, 10: 0, 11: 0, 12: 0, 13: 0, 14: 0}
