@@ -27,7 +27,7 @@ from martforge.plans.revenue_runs import DAILY_REVENUE_COLUMN_COMMENTS, DAILY_RE
 from martforge.schemas import FCT_ORDERS_CONTRACT, FCT_ORDERS_REQUIRED
 from martforge.sources.loading import check_seed, read_seed
 from martforge.sources.raw import table_path
-from martforge.sources.sinks import describe_columns, publish_view
+from martforge.sources.sinks import describe_columns, publish_view, write_table
 from martforge.sources.storage import new_workspace
 from martforge.sources.tables import StoredTable, month_period
 
@@ -95,9 +95,7 @@ def write_marts(models: ShopModels, warehouse: str, label: str = "build") -> dic
     stored_orders = tables["fct_orders"].read()
 
     def plain(name: str, df: DataFrame) -> StoredTable:
-        t = StoredTable(spark, f"{warehouse}/{name}")
-        t.replace_all(describe_columns(df, COLUMN_COMMENTS.get(name, {})), label, TABLE_COMMENTS.get(name))
-        return t
+        return write_table(df, f"{warehouse}/{name}", label, TABLE_COMMENTS.get(name), COLUMN_COMMENTS.get(name, {}))
 
     tables["fct_order_items"] = plain("fct_order_items", models.fct_order_items)
     metrics = mart_ops.customer_order_metrics(stored_orders)
