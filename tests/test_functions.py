@@ -76,3 +76,16 @@ def test_mask_email(spark):
 def test_iso_day_of_week(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, 5) + dt.timedelta(days=i),) for i in range(7)], "d date")
     assert [r.w for r in df.select(iso_day_of_week("d").alias("w")).collect()] == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_session_settings():
+    from pyspark.sql import SparkSession
+
+    from martforge.session import RECOMMENDED_CONF, configure, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0, 8) == 8
+    assert shuffle_partitions_for(10 * (256 << 20) + 1, 8) == 11
+    builder = configure(SparkSession.builder, shuffle_partitions=16)
+    options = builder._options
+    assert all(options[k] == v for k, v in RECOMMENDED_CONF.items())
+    assert options["spark.sql.shuffle.partitions"] == "16"
