@@ -398,3 +398,22 @@ def payment_latency_by_method(orders: DataFrame, payments: DataFrame, accuracy:
         q[1].alias("p90_latency_hours"),
         F.count(F.when(F.col("hours") < 0, F.lit(1))).alias("negative_latency_orders"),
     )
+
+
+def lapsed_customers_by_segment(
+    customers: DataFrame, as_of: dt.date | str, lapsed_after_days: int = 90
+) -> DataFrame:
+    """Customers with orders whose latest order not cancelled is ``lapsed_after_days`` or more old.
+
+    Per segment and staged country code: how many lapsed customers there
+    are, the lifetime value they carry and how long, on average, they have
+    been away.  Customers who never ordered are prospects, not lapsed.
+    """
+    today = date_literal(as_of)
+    away = F.datediff(today, F.col("most_recent_order_date"))
+    lapsed = customers.where(F.col("most_recent_order_date").isNotNull() & (away >= lapsed_after_days))
+    return lapsed.groupBy("customer_segment", "country_code").agg(
+        F.count(F.lit(1)).alias("lapsed_customers"),
+        _sum28("lifetime_value").alias("lifetime_value"),
+        F.avg(away).alias("avg_days_away"),
+    )

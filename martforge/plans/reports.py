@@ -282,3 +282,22 @@ def payment_latency_by_method(spark: SparkSession, location: str) -> DataFrame:
     """Hours from order creation to first successful payment, per payment method."""
     m = ShopModels(spark, location)
     return reports.payment_latency_by_method(m.stg_orders, m.stg_payments)
+
+
+def lapsed_customers_by_segment(
+    spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF_DATE, lapsed_after_days: int = 90
+) -> DataFrame:
+    """Customers who ordered before but not in the last 90 days, per segment and country."""
+    return reports.lapsed_customers_by_segment(ShopModels(spark, location).dim_customers, as_of, lapsed_after_days)
+
+
+LAPSED_CUSTOMERS_BY_SEGMENT_SQL = over_models(
+    """
+select customer_segment, country_code, count(*)::bigint as lapsed_customers,
+       sum(lifetime_value)::decimal(28,2) as lifetime_value,
+       avg(date '2026-01-03' - most_recent_order_date)::double as avg_days_away
+from dim_customers
+where most_recent_order_date is not null and date '2026-01-03' - most_recent_order_date >= 90
+group by 1, 2
+"""
+)

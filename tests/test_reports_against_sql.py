@@ -24,6 +24,7 @@ REPORTS = [
     "orders_by_status_group",
     "stale_open_orders",
     "late_loaded_orders",
+    "lapsed_customers_by_segment",
 ]
 
 
