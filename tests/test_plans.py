@@ -49,3 +49,19 @@ def test_order_history_join_is_an_equi_join(spark, tiny):
 
     plan = _plan(history_runs.order_country_at_order_time(spark, tiny))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tiny):
+    from martforge.plans import history_runs
+
+    jobs = [checks.source_freshness, reports.daily_cash_received, reports.late_loaded_orders,
+            reports.payment_latency_by_method, history_runs.customer_history_from_extracts]
+    original = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ("UTC", "Asia/Ho_Chi_Minh", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append([sorted(map(str, job(spark, tiny).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert seen[0] == seen[1] == seen[2]
