@@ -19,7 +19,9 @@ the same source twice changes nothing.
 
 Closed versions never change again, so a run returns the next open set and
 the versions it closed; the caller appends the latter and replaces the
-former, and the joins only ever shuffle the open rows and the source.
+former.  The only thing a run needs from closed versions is the latest close
+of customers with no open version, which the caller keeps apart, so the
+joins only ever shuffle the open rows, that small set and the source.
 """
 
 from __future__ import annotations

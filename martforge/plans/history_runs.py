@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import clean_upper, month_start
 from martforge.operators import quality as q
-from martforge.operators.history import (
-    SCD_ID,
-    VALID_FROM,
-    VALID_TO,
-    empty_history,
-    latest_close,
-    snapshot_changes,
-)
+from martforge.operators.history import SCD_ID, VALID_FROM, VALID_TO, empty_history, snapshot_changes
 from martforge.plans.models import ShopModels
 from martforge.schemas import HISTORY_SOURCE_COLUMNS
 from martforge.sources.storage import new_workspace
@@ -29,6 +22,7 @@ from martforge.sources.tables import StoredTable
 
 CURRENT_TABLE_AS_OF = dt.datetime(2026, 1, 2, 0, 0, 0)
 OPEN_SEGMENT = "open"
+GONE_SEGMENT = "gone"
 HISTORY_COLUMNS = (*HISTORY_SOURCE_COLUMNS, SCD_ID, VALID_FROM, VALID_TO)
 
 
@@ -41,26 +35,49 @@ def snapshot_run(
 ) -> None:
     """Apply one snapshot of ``source`` to the stored history and commit it.
 
-    The next open set and the versions this run closes come out of one join
-    and are written by one job, split into the ``open`` segment (replaced)
-    and a new closed segment (added); earlier closed segments stay as they
-    are.
+    The history keeps three kinds of segment: ``open`` (the open versions,
+    rewritten each run), one closed segment per run (written once) and
+    ``gone``, a tombstone per customer with no open version carrying its
+    last close time.  A run reads only ``open`` and ``gone``, never the
+    closed versions, and writes all three from one join in one job.
     """
     source = source.select(*HISTORY_SOURCE_COLUMNS)
     snap = table.snapshot()
     if snap is None:
-        open_rows, last_close = empty_history(source), None
-        closed_names: list[str] = []
+        open_rows, gone, closed_count = empty_history(source), None, 0
     else:
         open_rows = table.read(periods=[OPEN_SEGMENT], snapshot=snap)
-        closed_names = [s for s in snap.segments if s != OPEN_SEGMENT]
-        last_close = latest_close(table.read(periods=closed_names, snapshot=snap), "customer_id") if closed_names else None
+        gone = table.read(periods=[GONE_SEGMENT], snapshot=snap).select(
+            "customer_id", F.col(VALID_TO).alias("last_close")
+        )
+        closed_count = sum(1 for s in snap.segments if s.startswith("closed-"))
     next_open, closed = snapshot_changes(
-        open_rows, last_close, source, "customer_id", "updated_at", as_of, invalidate_hard_deletes
+        open_rows, gone, source, "customer_id", "updated_at", as_of, invalidate_hard_deletes
+    )
+    # Customers left without an open version, with their latest close.
+    closes = closed.select("customer_id", F.col(VALID_TO).alias("last_close"))
+    if gone is not None:
+        closes = closes.unionByName(gone)
+    next_gone = (
+        closes.groupBy("customer_id")
+        .agg(F.max("last_close").alias("last_close"))
+        .join(next_open.select("customer_id"), "customer_id", "left_anti")
+    )
+    tombstones = next_gone.select(
+        *[F.col(c) if c == "customer_id" else F.lit(None).cast(source.schema[c].dataType).alias(c)
+          for c in HISTORY_SOURCE_COLUMNS],
+        F.lit(None).cast("string").alias(SCD_ID),
+        F.lit(None).cast("timestamp_ntz").alias(VALID_FROM),
+        F.col("last_close").alias(VALID_TO),
     )
-    closed_name = f"closed-{len(closed_names) + 1:06d}"
-    table.period_of = lambda df: F.when(F.col(VALID_TO).isNull(), F.lit(OPEN_SEGMENT)).otherwise(F.lit(closed_name))
-    table.replace_periods(next_open.unionByName(closed), label, periods=[OPEN_SEGMENT])
+    closed_name = f"closed-{closed_count + 1:06d}"
+    table.period_of = lambda df: (
+        F.when(F.col(SCD_ID).isNull(), F.lit(GONE_SEGMENT))
+        .when(F.col(VALID_TO).isNull(), F.lit(OPEN_SEGMENT))
+        .otherwise(F.lit(closed_name))
+    )
+    rows = next_open.unionByName(closed).unionByName(tombstones)
+    table.replace_periods(rows, label, periods=[OPEN_SEGMENT, GONE_SEGMENT])
 
 
 def history_table(spark: SparkSession, root: str) -> StoredTable:
@@ -95,7 +112,10 @@ def build_customer_history(
 
 
 def read_history(table: StoredTable) -> DataFrame:
-    return table.read().select(*HISTORY_COLUMNS)
+    """Every version: the open segment and the closed ones, without the tombstones."""
+    snap = table.snapshot()
+    versions = [s for s in snap.segments if s != GONE_SEGMENT]
+    return table.read(periods=versions, snapshot=snap).select(*HISTORY_COLUMNS)
 
 
 def customer_history(spark: SparkSession, location: str, invalidate_hard_deletes: bool = True) -> DataFrame:
