@@ -17,11 +17,11 @@ Open versions have a NULL ``dbt_valid_to``.  ``dbt_scd_id`` is the MD5 of the
 key, ``|`` and the start formatted as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.  Running
 the same source twice changes nothing.
 
-Closed versions never change again, so a run returns the next open set and
-the versions it closed; the caller appends the latter and replaces the
-former.  The only thing a run needs from closed versions is the latest close
-of customers with no open version, which the caller keeps apart, so the
-joins only ever shuffle the open rows, that small set and the source.
+Closed versions never change again.  The only thing a run needs from them
+is the latest close of keys with no open version, which the history keeps
+as one tombstone per such key; so a run joins the open versions, the
+tombstones and the source, and writes the next open set, the versions it
+closed and the next tombstones from one pass over that join.
 """
 
 from __future__ import annotations
@@ -55,72 +55,81 @@ def empty_history(source: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_changes(
+def snapshot_rows(
     open_rows: DataFrame,
-    last_close: DataFrame | None,
+    gone: DataFrame | None,
     source: DataFrame,
     key: str,
     updated_at: str,
     as_of: dt.datetime | str,
     invalidate_hard_deletes: bool = True,
-) -> tuple[DataFrame, DataFrame]:
-    """One snapshot run: returns (next open versions, versions closed by this run).
-
-    ``open_rows`` are the history's open versions, ``last_close`` has the
-    latest close time per key (``key``, ``last_close``) over closed versions,
-    and ``source`` the current rows, at most one per key (exact copies are
-    dropped).  A NULL key or ``updated_at`` in the source fails the run.
+) -> DataFrame:
+    """One snapshot run: every row the run writes, from one pass over one join.
+
+    ``open_rows`` are the history's open versions, ``gone`` has (``key``,
+    ``last_close``) for keys with no open version, and ``source`` the current
+    rows, at most one per key (exact copies are dropped).  The result holds
+    the open versions after the run (NULL ``dbt_valid_to``), the versions
+    this run closes, and a tombstone per key left with no open version: a
+    row with only the key and its last close in ``dbt_valid_to`` and a NULL
+    ``dbt_scd_id``.  A NULL key or ``updated_at`` in the source fails the run.
     """
     columns = source.columns
+    attributes = [c for c in columns if c != key]
     now = ts_literal(as_of)
     guard = F.lit("snapshot source has a NULL key or updated_at")
     src = source.dropDuplicates([key]).select(
         F.when(F.col(key).isNull() | F.col(updated_at).isNull(), F.raise_error(guard))
         .otherwise(F.col(key))
         .alias(key),
-        *[F.col(c).alias(f"s_{c}") for c in columns if c != key],
+        *[F.col(c).alias(f"s_{c}") for c in attributes],
         F.lit(True).alias("_in_source"),
     )
     hist = open_rows.select(
         key,
-        *[F.col(c).alias(f"h_{c}") for c in columns if c != key],
+        *[F.col(c).alias(f"h_{c}") for c in attributes],
         F.col(SCD_ID).alias("h_scd"),
         F.col(VALID_FROM).alias("h_from"),
         F.lit(True).alias("_in_history"),
     )
     joined = hist.join(src, key, "full_outer")
-    if last_close is not None:
-        joined = joined.join(last_close, key, "left")
+    if gone is not None:
+        joined = joined.join(gone.select(key, "last_close"), key, "full_outer")
     else:
         joined = joined.withColumn("last_close", F.lit(None).cast("timestamp_ntz"))
 
     in_hist = F.coalesce(F.col("_in_history"), F.lit(False))
     in_src = F.coalesce(F.col("_in_source"), F.lit(False))
-    newer = in_hist & in_src & (F.col(f"s_{updated_at}") > F.col("h_from"))
-    gone = in_hist & ~in_src & F.lit(invalidate_hard_deletes)
-
-    def version(prefix: str, valid_from: Column, valid_to: Column, scd: Column | None = None) -> list[Column]:
-        start = valid_from
-        return [
-            *[(F.col(key) if c == key else F.col(f"{prefix}{c}")).alias(c) for c in columns],
-            (scd if scd is not None else scd_id(F.col(key), start)).alias(SCD_ID),
+    was_gone = F.col("last_close").isNotNull()
+    src_time = F.col(f"s_{updated_at}")
+    newer = in_hist & in_src & (src_time > F.col("h_from"))
+    deleted_now = in_hist & ~in_src & F.lit(invalidate_hard_deletes)
+
+    def row(values: dict[str, Column], scd: Column, start: Column, end: Column) -> Column:
+        return F.struct(
+            *[values[c].alias(c) for c in columns],
+            scd.alias(SCD_ID),
             start.cast("timestamp_ntz").alias(VALID_FROM),
-            valid_to.cast("timestamp_ntz").alias(VALID_TO),
-        ]
+            end.cast("timestamp_ntz").alias(VALID_TO),
+        )
 
-    closed = joined.where(newer | gone).select(
-        *version("h_", F.col("h_from"), F.when(newer, F.col(f"s_{updated_at}")).otherwise(now), F.col("h_scd"))
-    )
-    kept_open = joined.where(in_hist & ~newer & ~gone).select(
-        *version("h_", F.col("h_from"), F.lit(None), F.col("h_scd"))
-    )
+    key_col = F.col(key)
+    held = {key: key_col, **{c: F.col(f"h_{c}") for c in attributes}}
+    fresh = {key: key_col, **{c: F.col(f"s_{c}") for c in attributes}}
+    blank = {key: key_col, **{c: F.lit(None).cast(source.schema[c].dataType) for c in attributes}}
     reopen_from = (
-        F.when(newer, F.col(f"s_{updated_at}"))
-        .when(F.col("last_close").isNull() | (F.col(f"s_{updated_at}") > F.col("last_close")), F.col(f"s_{updated_at}"))
+        F.when(newer, src_time)
+        .when(~was_gone | (src_time > F.col("last_close")), src_time)
         .otherwise(now)
     )
-    opened = joined.where(in_src & (newer | ~in_hist)).select(*version("s_", reopen_from, F.lit(None)))
-    return kept_open.unionByName(opened), closed
+    held_end = F.when(newer, src_time).when(deleted_now, now)
+    candidates = F.array(
+        F.when(in_hist, row(held, F.col("h_scd"), F.col("h_from"), held_end)),
+        F.when(in_src & (newer | ~in_hist), row(fresh, scd_id(key_col, reopen_from), reopen_from, F.lit(None))),
+        F.when(deleted_now | (was_gone & ~in_src),
+               row(blank, F.lit(None).cast("string"), F.lit(None), F.when(deleted_now, now).otherwise(F.col("last_close")))),
+    )
+    return joined.select(F.explode(candidates).alias("r")).where(F.col("r").isNotNull()).select("r.*")
 
 
 def latest_close(closed_rows: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import clean_upper, month_start
 from martforge.operators import quality as q
-from martforge.operators.history import SCD_ID, VALID_FROM, VALID_TO, empty_history, snapshot_changes
+from martforge.operators.history import SCD_ID, VALID_FROM, VALID_TO, empty_history, snapshot_rows
 from martforge.plans.models import ShopModels
 from martforge.schemas import HISTORY_SOURCE_COLUMNS
 from martforge.sources.storage import new_workspace
@@ -39,7 +39,7 @@ def snapshot_run(
     rewritten each run), one closed segment per run (written once) and
     ``gone``, a tombstone per customer with no open version carrying its
     last close time.  A run reads only ``open`` and ``gone``, never the
-    closed versions, and writes all three from one join in one job.
+    closed versions, and writes all three from one pass over one join.
     """
     source = source.select(*HISTORY_SOURCE_COLUMNS)
     snap = table.snapshot()
@@ -51,37 +51,18 @@ def snapshot_run(
             "customer_id", F.col(VALID_TO).alias("last_close")
         )
         closed_count = sum(1 for s in snap.segments if s.startswith("closed-"))
-    next_open, closed = snapshot_changes(
-        open_rows, gone, source, "customer_id", "updated_at", as_of, invalidate_hard_deletes
-    )
-    # Customers left without an open version, with their latest close.
-    closes = closed.select("customer_id", F.col(VALID_TO).alias("last_close"))
-    if gone is not None:
-        closes = closes.unionByName(gone)
-    next_gone = (
-        closes.groupBy("customer_id")
-        .agg(F.max("last_close").alias("last_close"))
-        .join(next_open.select("customer_id"), "customer_id", "left_anti")
-    )
-    tombstones = next_gone.select(
-        *[F.col(c) if c == "customer_id" else F.lit(None).cast(source.schema[c].dataType).alias(c)
-          for c in HISTORY_SOURCE_COLUMNS],
-        F.lit(None).cast("string").alias(SCD_ID),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_FROM),
-        F.col("last_close").alias(VALID_TO),
-    )
+    rows = snapshot_rows(open_rows, gone, source, "customer_id", "updated_at", as_of, invalidate_hard_deletes)
     closed_name = f"closed-{closed_count + 1:06d}"
     table.period_of = lambda df: (
         F.when(F.col(SCD_ID).isNull(), F.lit(GONE_SEGMENT))
         .when(F.col(VALID_TO).isNull(), F.lit(OPEN_SEGMENT))
         .otherwise(F.lit(closed_name))
     )
-    rows = next_open.unionByName(closed).unionByName(tombstones)
     table.replace_periods(rows, label, periods=[OPEN_SEGMENT, GONE_SEGMENT])
 
 
 def history_table(spark: SparkSession, root: str) -> StoredTable:
-    """A stored customer history: an ``open`` segment and one closed segment per run."""
+    """A stored customer history: ``open``, ``gone`` (tombstones) and one closed segment per run."""
     return StoredTable(spark, root, layout="as_is")
 
 
