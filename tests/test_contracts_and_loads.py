@@ -120,3 +120,17 @@ def test_freshness_grades_at_the_edges(spark):
     got = {r.table_name: (r.age_seconds, r.status) for r in source_freshness(spark, tables, as_of).collect()}
     assert got == {"a": (86400, "pass"), "b": (86401, "warn"), "c": (259200, "warn"), "d": (259201, "error"),
                    "e": (None, "error")}
+
+
+def test_seed_loads_from_csv_with_a_header(spark):
+    from martforge.sources.loading import read_seed
+
+    folder = new_workspace(spark, "seed-csv")
+    lines = spark.createDataFrame(
+        [("order_status,status_group,is_terminal",), ("placed,open,false",), ("completed,closed,true",)], "value string"
+    ).coalesce(1)
+    lines.write.text(f"{folder}/order_statuses.csv")
+    seed = read_seed(spark, f"{folder}/order_statuses.csv")
+    target = StoredTable(spark, f"{folder}/order_statuses")
+    got = sorted(tuple(r) for r in load_seed(seed, target, "load").collect())
+    assert got == [("completed", "closed", True), ("placed", "open", False)]
