@@ -9,7 +9,6 @@ descriptions, and feeds the customer dimension and daily revenue from the
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martforge.operators import marts as mart_ops
 from martforge.operators import quality as q
-from martforge.operators.contracts import enforce_contract
+from martforge.operators.contracts import ContractViolation, enforce_contract
 from martforge.operators.revenue import daily_revenue
 from martforge.plans import checks
 from martforge.plans.history_runs import build_customer_history, history_table, read_history
@@ -25,7 +24,7 @@ from martforge.plans.models import ShopModels
 from martforge.plans.shop_sql import over_models
 from martforge.plans.revenue_runs import DAILY_REVENUE_COLUMN_COMMENTS, DAILY_REVENUE_COMMENT, daily_revenue_table
 from martforge.schemas import FCT_ORDERS_CONTRACT, FCT_ORDERS_REQUIRED
-from martforge.sources.loading import check_seed, read_seed
+from martforge.sources.loading import SeedError, load_seed, read_seed
 from martforge.sources.raw import table_path
 from martforge.sources.sinks import describe_columns, publish_view, write_table
 from martforge.sources.storage import new_workspace
@@ -140,16 +139,33 @@ SUITE_SCHEMA = StructType(
 )
 
 
-@dataclass
-class Layer:
-    """A layer's relations and the checks declared on them."""
-
-    name: str
-    results: list[DataFrame] = field(default_factory=list)
-
-    def frame(self) -> DataFrame:
-        out = q.union_all(self.results)
-        return out.select(F.lit(self.name).alias("layer"), "check_name", "failures", "severity", "status")
+# Each relation's layer and the relations it is built from.
+LAYERS = {
+    "shop_customers": "raw", "shop_orders": "raw", "shop_order_items": "raw", "shop_products": "raw",
+    "shop_payments": "raw", "order_status_seed": "seeds",
+    "stg_customers": "staging", "stg_orders": "staging", "stg_order_items": "staging", "stg_products": "staging",
+    "stg_payments": "staging",
+    "order_item_aggregates": "intermediate", "order_payment_aggregates": "intermediate",
+    "orders_enriched": "intermediate",
+    "fct_orders": "marts", "fct_order_items": "marts", "dim_customers": "marts", "dim_products": "marts",
+    "fct_daily_revenue": "finance", "shop_customers_snapshot": "snapshots",
+}
+PARENTS = {
+    "stg_customers": ("shop_customers",),
+    "stg_orders": ("shop_orders",),
+    "stg_order_items": ("shop_order_items",),
+    "stg_products": ("shop_products",),
+    "stg_payments": ("shop_payments",),
+    "order_item_aggregates": ("stg_order_items",),
+    "order_payment_aggregates": ("stg_payments",),
+    "orders_enriched": ("stg_orders", "order_item_aggregates", "order_payment_aggregates"),
+    "fct_orders": ("orders_enriched",),
+    "fct_order_items": ("stg_order_items", "stg_orders", "stg_products"),
+    "dim_customers": ("stg_customers", "orders_enriched"),
+    "dim_products": ("stg_products",),
+    "fct_daily_revenue": ("fct_orders",),
+    "shop_customers_snapshot": ("shop_customers",),
+}
 
 
 def _keyed(name: str, df: DataFrame, key: str, extra: list[q.RowCheck] = ()) -> list[DataFrame]:
@@ -165,90 +181,91 @@ def _related(name: str, child: DataFrame, column: str, parent: DataFrame, field_
     return q.count_result(f"{name}.{column}.relationships", failing, severity, with_severity=True)
 
 
-def declared_layers(
+def snapshot_checks(history: DataFrame) -> list[DataFrame]:
+    """The three checks declared on the customer history."""
+    return _keyed(
+        "shop_customers_snapshot", history, "dbt_scd_id",
+        [q.null_check("shop_customers_snapshot.customer_id.not_null", "customer_id")],
+    )
+
+
+def declared_checks(
     models: ShopModels, seed: DataFrame, history: DataFrame | None, as_of: dt.date = checks.DEFAULT_AS_OF_DATE
-) -> list[Layer]:
-    """The 67 declared checks, grouped by the layer whose tables they test."""
+) -> dict[str, list[DataFrame]]:
+    """The 67 declared checks, keyed by the relation they test (64 without a history).
+
+    A relationship check belongs to its child relation, the two singular
+    business checks to the order fact.
+    """
     m = models
-    raw = Layer("raw")
+    found: dict[str, list[DataFrame]] = {}
     for table, key in checks.RAW_KEYS.items():
         extra = [q.null_check("shop_orders.customer_id.not_null", "customer_id")] if table == "shop_orders" else []
-        raw.results += _keyed(table, m.raw(table), key, extra)
-
-    staging = Layer("staging")
-    staging.results += _keyed(
+        found[table] = _keyed(table, m.raw(table), key, extra)
+    found["order_status_seed"] = _keyed("order_status_seed", seed, "order_status")
+    found["stg_customers"] = _keyed(
         "stg_customers", m.stg_customers, "customer_id",
         [q.null_check("stg_customers.email.not_null", "email"),
          q.accepted_check("stg_customers.country_code.accepted_values", "country_code", checks.ACCEPTED_COUNTRY_CODES)],
     )
-    staging.results += _keyed(
+    found["stg_orders"] = _keyed(
         "stg_orders", m.stg_orders, "order_id",
         [q.null_check("stg_orders.customer_id.not_null", "customer_id"),
          q.accepted_check("stg_orders.order_status.accepted_values", "order_status", checks.ACCEPTED_ORDER_STATUSES),
          q.null_check("stg_orders.order_date.not_null", "order_date"),
          q.future_check("stg_orders.order_date.not_in_future", "order_date", as_of)],
-    )
-    staging.results.append(_related("stg_orders", m.stg_orders, "customer_id", m.stg_customers, "customer_id"))
-    staging.results += _keyed(
+    ) + [_related("stg_orders", m.stg_orders, "customer_id", m.stg_customers, "customer_id")]
+    found["stg_order_items"] = _keyed(
         "stg_order_items", m.stg_order_items, "order_item_id",
         [q.positive_check("stg_order_items.quantity.positive_value", "quantity")],
-    )
-    staging.results.append(_related("stg_order_items", m.stg_order_items, "order_id", m.stg_orders, "order_id"))
-    staging.results.append(_related("stg_order_items", m.stg_order_items, "product_id", m.stg_products, "product_id"))
-    staging.results += _keyed("stg_products", m.stg_products, "product_id")
-    staging.results += _keyed("stg_payments", m.stg_payments, "payment_id")
-    staging.results.append(_related("stg_payments", m.stg_payments, "order_id", m.stg_orders, "order_id"))
-    staging.results += _keyed("order_status_seed", seed, "order_status")
-
-    intermediate = Layer("intermediate")
+    ) + [
+        _related("stg_order_items", m.stg_order_items, "order_id", m.stg_orders, "order_id"),
+        _related("stg_order_items", m.stg_order_items, "product_id", m.stg_products, "product_id"),
+    ]
+    found["stg_products"] = _keyed("stg_products", m.stg_products, "product_id")
+    found["stg_payments"] = _keyed("stg_payments", m.stg_payments, "payment_id") + [
+        _related("stg_payments", m.stg_payments, "order_id", m.stg_orders, "order_id")
+    ]
     for name in ("order_item_aggregates", "order_payment_aggregates", "orders_enriched"):
-        intermediate.results += _keyed(name, getattr(m, name), "order_id")
-
-    marts = Layer("marts")
-    marts.results += _keyed(
+        found[name] = _keyed(name, getattr(m, name), "order_id")
+    found["dim_customers"] = _keyed(
         "dim_customers", m.dim_customers, "customer_id",
         [q.null_check("dim_customers.email.not_null", "email"),
          q.accepted_check("dim_customers.customer_segment.accepted_values", "customer_segment",
                           checks.ACCEPTED_SEGMENTS)],
-    )
-    marts.results.append(q.unique_result("dim_customers.email.unique", m.dim_customers, "email", with_severity=True))
-    marts.results += _keyed("dim_products", m.dim_products, "product_id")
-    marts.results += _keyed(
+    ) + [q.unique_result("dim_customers.email.unique", m.dim_customers, "email", with_severity=True)]
+    found["dim_products"] = _keyed("dim_products", m.dim_products, "product_id")
+    found["fct_orders"] = _keyed(
         "fct_orders", m.fct_orders, "order_id",
         [q.null_check("fct_orders.customer_id.not_null", "customer_id"),
          q.positive_check("fct_orders.gross_order_amount.positive_value", "gross_order_amount")],
-    )
-    marts.results.append(_related("fct_orders", m.fct_orders, "customer_id", m.dim_customers, "customer_id"))
-    marts.results += _keyed("fct_order_items", m.fct_order_items, "order_item_id")
-    marts.results.append(_related("fct_order_items", m.fct_order_items, "order_id", m.fct_orders, "order_id"))
-    marts.results.append(_related("fct_order_items", m.fct_order_items, "product_id", m.dim_products, "product_id"))
-    marts.results.append(
+    ) + [
+        _related("fct_orders", m.fct_orders, "customer_id", m.dim_customers, "customer_id"),
         q.count_result("assert_order_amount_matches_items", q.order_amount_mismatch(m.fct_orders, m.fct_order_items),
-                       "warn", with_severity=True)
-    )
-    marts.results.append(
+                       "warn", with_severity=True),
         q.count_result("assert_paid_orders_have_payment", q.paid_orders_without_payment(m.fct_orders), "error",
-                       with_severity=True)
-    )
-
-    finance = Layer("finance")
-    finance.results += _keyed(
+                       with_severity=True),
+    ]
+    found["fct_order_items"] = _keyed("fct_order_items", m.fct_order_items, "order_item_id") + [
+        _related("fct_order_items", m.fct_order_items, "order_id", m.fct_orders, "order_id"),
+        _related("fct_order_items", m.fct_order_items, "product_id", m.dim_products, "product_id"),
+    ]
+    found["fct_daily_revenue"] = _keyed(
         "fct_daily_revenue", m.daily_revenue, "revenue_date",
         [q.future_check("fct_daily_revenue.revenue_date.not_in_future", "revenue_date", as_of),
          q.null_check("fct_daily_revenue.order_count.not_null", "order_count"),
          q.positive_check("fct_daily_revenue.order_count.positive_value", "order_count"),
          q.null_check("fct_daily_revenue.net_revenue.not_null", "net_revenue")],
     )
-
-    layers = [raw, staging, intermediate, marts, finance]
     if history is not None:
-        snapshots = Layer("snapshots")
-        snapshots.results += _keyed(
-            "shop_customers_snapshot", history, "dbt_scd_id",
-            [q.null_check("shop_customers_snapshot.customer_id.not_null", "customer_id")],
-        )
-        layers.append(snapshots)
-    return layers
+        found["shop_customers_snapshot"] = snapshot_checks(history)
+    return found
+
+
+def check_frame(relation: str, frames: list[DataFrame]) -> DataFrame:
+    """One relation's check results with its layer: (layer, check_name, failures, severity, status)."""
+    out = q.union_all(frames)
+    return out.select(F.lit(LAYERS[relation]).alias("layer"), "check_name", "failures", "severity", "status")
 
 
 def _seed(spark: SparkSession, location: str) -> DataFrame:
@@ -264,68 +281,71 @@ def run_quality_suite(spark: SparkSession, location: str) -> DataFrame:
     models = ShopModels(spark, location)
     table = history_table(spark, new_workspace(spark, "quality_suite_history"))
     history = read_history(build_customer_history(spark, location, table))
-    layers = declared_layers(models, _seed(spark, location), history)
-    return q.union_all([layer.frame() for layer in layers])
+    found = declared_checks(models, _seed(spark, location), history)
+    return q.union_all([check_frame(r, f) for r, f in found.items()])
 
 
 def build_and_test(spark: SparkSession, location: str) -> DataFrame:
-    """Build layer by layer, running each layer's checks; an error stops what lies downstream.
+    """Build every relation in dependency order, test it, and skip what lies downstream of an error.
 
-    Returns one row per check run and one per build step, in order, with
-    ``status`` built or skipped for the steps.
+    A relation is built only if none of the relations it is built from
+    failed an error-level check or was skipped; its own checks then run.
+    Warnings never block.  Returns one row per check run and one per build
+    step, with ``status`` built or skipped for the steps.
     """
     models = ShopModels(spark, location)
     warehouse = new_workspace(spark, "build_and_test")
     seed = _seed(spark, location)
-    report: list[tuple] = []
-    blocked = False
-
-    def run_checks(layer: Layer) -> None:
-        nonlocal blocked
-        for r in layer.frame().collect():
-            report.append((r.layer, r.check_name, r.failures, r.severity, r.status))
-            if r.status == "error":
-                blocked = True
-
-    def step(layer: str, name: str, action) -> None:
-        if blocked:
-            report.append((layer, name, None, None, "skipped"))
-            return
-        action()
-        report.append((layer, name, None, None, "built"))
-
-    layers = {layer.name: layer for layer in declared_layers(models, seed, None)}
-    run_checks(layers["raw"])
-    step("seeds", "order_status_seed", lambda: check_seed(seed))
-    step("staging", "staged views", lambda: [publish_view(getattr(models, n), n) for n in
-                                             ("stg_customers", "stg_orders", "stg_order_items", "stg_products",
-                                              "stg_payments")])
-    if not blocked:
-        run_checks(layers["staging"])
-    if not blocked:
-        run_checks(layers["intermediate"])
-    holder: dict[str, dict[str, StoredTable]] = {}
-    step("marts", "marts", lambda: holder.setdefault("tables", write_marts(models, warehouse)))
-    if not blocked:
-        run_checks(layers["marts"])
-        run_checks(layers["finance"])
+    found = declared_checks(models, seed, None)
+    stored: dict[str, StoredTable] = {}
 
-    def snapshot() -> None:
-        history = read_history(build_customer_history(spark, location, history_table(spark, f"{warehouse}/snapshots")))
-        snapshots = declared_layers(models, seed, history)[-1]
-        run_checks(snapshots)
+    def write(name: str, df: DataFrame) -> None:
+        stored[name] = write_table(df, f"{warehouse}/{name}", "build", TABLE_COMMENTS.get(name),
+                                   COLUMN_COMMENTS.get(name, {}))
 
-    step("snapshots", "shop_customers_snapshot", snapshot)
-    return spark.createDataFrame(report, SUITE_SCHEMA)
+    def write_daily() -> None:
+        table = daily_revenue_table(spark, f"{warehouse}/fct_daily_revenue")
+        table.replace_all(describe_columns(daily_revenue(stored["fct_orders"].read()), DAILY_REVENUE_COLUMN_COMMENTS),
+                          "build", DAILY_REVENUE_COMMENT)
+        stored["fct_daily_revenue"] = table
 
+    def snapshot() -> None:
+        history_root = history_table(spark, f"{warehouse}/snapshots/shop_customers_snapshot")
+        found["shop_customers_snapshot"] = snapshot_checks(
+            read_history(build_customer_history(spark, location, history_root))
+        )
 
-# The row counts of a build stated in SQL over the model CTEs, for comparison in tests.
-BUILD_MARTS_SQL = over_models(
-    """
-select 'fct_orders' as table_name, count(*)::bigint as row_count from fct_orders
-union all select 'fct_order_items', count(*) from fct_order_items
-union all select 'dim_customers', count(*) from dim_customers
-union all select 'dim_products', count(*) from dim_products
-union all select 'fct_daily_revenue', count(*) from daily_revenue
-"""
-)
+    actions = {
+        "order_status_seed": lambda: load_seed(seed, StoredTable(spark, f"{warehouse}/order_status_seed"), "build"),
+        **{n: (lambda n=n: publish_view(getattr(models, n), n))
+           for n in ("stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_payments")},
+        "fct_orders": lambda: stored.setdefault(
+            "fct_orders", write_fct_orders(models, f"{warehouse}/fct_orders", "build")),
+        "fct_order_items": lambda: write("fct_order_items", models.fct_order_items),
+        "dim_customers": lambda: write("dim_customers", models.dim_customers),
+        "dim_products": lambda: write("dim_products", models.dim_products),
+        "fct_daily_revenue": write_daily,
+        "shop_customers_snapshot": snapshot,
+    }
+    report: list[tuple] = []
+    failed: set[str] = set()
+    for relation in LAYERS:
+        layer = LAYERS[relation]
+        if any(p in failed for p in PARENTS.get(relation, ())):
+            failed.add(relation)
+            report.append((layer, relation, None, None, "skipped"))
+            continue
+        if relation in actions:
+            try:
+                actions[relation]()
+            except (SeedError, ContractViolation):
+                failed.add(relation)
+                report.append((layer, relation, None, "error", "error"))
+                continue
+            report.append((layer, relation, None, None, "built"))
+        if relation in found:
+            for r in check_frame(relation, found[relation]).collect():
+                report.append((r.layer, r.check_name, r.failures, r.severity, r.status))
+                if r.status == "error":
+                    failed.add(relation)
+    return spark.createDataFrame(report, SUITE_SCHEMA)

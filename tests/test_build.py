@@ -31,12 +31,18 @@ def test_build_marts_counts_layout_and_descriptions(spark, tiny):
     assert month.count() == m.fct_orders.where(F.date_format("order_date", "yyyyMM") == "202503").count()
 
 
-def test_build_and_test_stops_after_a_failing_layer(spark, tiny):
+def test_build_and_test_skips_only_what_depends_on_an_error(spark, tiny):
     report = build.build_and_test(spark, tiny).collect()
-    statuses = {(r.layer, r.check_name): r.status for r in report}
-    assert statuses[("raw", "shop_order_items.order_item_id.unique")] == "error"
-    assert statuses[("marts", "marts")] == "skipped"
-    assert not any(r.layer == "marts" and r.status in ("pass", "warn") for r in report)
+    statuses = {r.check_name: r.status for r in report}
+    assert statuses["shop_order_items.order_item_id.unique"] == "error"
+    for downstream in ("stg_order_items", "order_item_aggregates", "orders_enriched", "fct_orders",
+                       "fct_order_items", "dim_customers", "fct_daily_revenue"):
+        assert statuses[downstream] == "skipped"
+    # Relations that do not depend on the failing tables are still built and tested.
+    for independent in ("order_status_seed", "stg_products", "dim_products", "shop_customers_snapshot"):
+        assert statuses[independent] == "built"
+    assert statuses["dim_products.product_id.unique"] == "pass"
+    assert "shop_customers_snapshot.dbt_scd_id.unique" in statuses
 
 
 def test_build_and_test_builds_every_layer_on_a_clean_sample(spark):
@@ -55,5 +61,7 @@ def test_build_and_test_builds_every_layer_on_a_clean_sample(spark):
     report = build.build_and_test(spark, folder).collect()
     assert [r for r in report if r.status in ("error", "skipped")] == []
     assert {r.check_name for r in report if r.status == "built"} == {
-        "order_status_seed", "staged views", "marts", "shop_customers_snapshot"}
+        "order_status_seed", "stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_payments",
+        "fct_orders", "fct_order_items", "dim_customers", "dim_products", "fct_daily_revenue",
+        "shop_customers_snapshot"}
     assert sum(1 for r in report if r.status in ("pass", "warn")) == 67

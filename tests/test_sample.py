@@ -214,7 +214,7 @@ def test_prospect_can_have_orders_and_negative_value(spark):
 
 
 def test_checks_pass_on_the_sample(spark):
-    from martforge.plans.build import declared_layers
+    from martforge.plans.build import check_frame, declared_checks
 
     m = models(spark)
     seed = spark.createDataFrame(
@@ -222,7 +222,8 @@ def test_checks_pass_on_the_sample(spark):
          ("completed", "closed", True), ("cancelled", "closed", True)],
         "order_status string, status_group string, is_terminal boolean",
     )
-    results = quality.union_all([layer.frame() for layer in declared_layers(m, seed, None, as_of=T.date())])
+    found = declared_checks(m, seed, None, as_of=T.date())
+    results = quality.union_all([check_frame(r, f) for r, f in found.items()])
     failing = [(r.check_name, r.failures) for r in results.collect() if r.status != "pass"]
     assert failing == []
     assert results.count() == 64
