@@ -83,3 +83,23 @@ def test_history_reports_match_pandas(spark, tiny):
     got = {r.customer_id: (r.deleted_at, r.order_count, r.last_order_date, r.net_paid)
            for r in history_runs.deleted_customers_with_orders(history, ShopModels(spark, tiny).fct_orders).collect()}
     assert got == want
+
+
+def test_country_at_order_time_matches_pandas(spark, tiny):
+    from martforge.plans.models import ShopModels
+
+    m = ShopModels(spark, tiny)
+    history = history_runs.customer_history_from_extracts(spark, tiny)
+    got = {r.order_id: (r.history_country_code, r.current_country_code) for r in
+           history_runs.country_at_order_time(m.stg_orders, history, m.stg_customers).collect()}
+    versions: dict = {}
+    for v in history.collect():
+        versions.setdefault(v.customer_id, []).append(v)
+    current = {c.customer_id: c.country_code for c in m.stg_customers.collect()}
+    want = {}
+    for o in m.stg_orders.collect():
+        held = [v for v in versions.get(o.customer_id, [])
+                if v.dbt_valid_from <= o.created_at and (v.dbt_valid_to is None or v.dbt_valid_to > o.created_at)]
+        code = held[0].country_code.strip(" ").upper() if held and held[0].country_code is not None else None
+        want[o.order_id] = (code, current.get(o.customer_id))
+    assert got == want
