@@ -25,6 +25,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Filters on joined keys may prune the other side's scan at run time.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Streaming state (per-order totals kept for late refunds) lives on local
+    # disk in RocksDB, not on the JVM heap, and checkpoints as a changelog.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
