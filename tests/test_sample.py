@@ -239,3 +239,45 @@ def test_cohort_and_country_reports_on_sample(spark):
     for r in reports.revenue_by_country_monthly(m.fct_orders, m.dim_customers).collect():
         countries[r.country_code] = countries.get(r.country_code, 0) + r.order_count
     assert countries == {"VN": 3, "SG": 1, "TH": 1}
+
+
+def test_lookback_keeps_three_days_back_and_drops_four(spark):
+    from martforge.operators.incremental import lookback_slice, lookback_start
+
+    target = spark.createDataFrame([(dt.date(2025, 6, 10),), (dt.date(2025, 6, 1),)], "revenue_date date")
+    start = lookback_start(target, "revenue_date", 3)
+    assert start == dt.date(2025, 6, 7)
+    source = spark.createDataFrame([(dt.date(2025, 6, 7),), (dt.date(2025, 6, 6),)], "order_date date")
+    assert [r.order_date for r in lookback_slice(source, "order_date", start).collect()] == [dt.date(2025, 6, 7)]
+
+
+def test_a_day_whose_orders_are_all_cancelled_keeps_its_row(spark):
+    from martforge.plans import revenue_runs as rr
+    from martforge.sources.storage import new_workspace
+
+    table = rr.daily_revenue_table(spark, new_workspace(spark, "cancelled-day"))
+    rr.refresh_daily_revenue(models(spark), table, "build")
+    before = {r.revenue_date: r.order_count for r in table.read().collect()}
+    cancelled = [(o, c, "cancelled" if o == 1005 else s, d, cr, u, lo) for o, c, s, d, cr, u, lo in sample.orders()]
+    rr.refresh_daily_revenue(models(spark, shop_orders=cancelled), table, "run")
+    after = {r.revenue_date: r.order_count for r in table.read().collect()}
+    assert after[day(-3).date()] == before[day(-3).date()] == 1
+    full = {r.revenue_date for r in models(spark, shop_orders=cancelled).daily_revenue.collect()}
+    assert day(-3).date() not in full
+
+
+def test_nulls_pass_the_generic_checks(spark):
+    df = spark.createDataFrame([(None, None, None), (1, "VN", dt.date(2030, 1, 1))], "k bigint, c string, d date")
+    assert quality.unique(df, "k").count() == 0
+    assert quality.accepted_values(df, "c", ["VN"]).count() == 0
+    assert quality.positive_value(df, "k").count() == 0
+    assert quality.not_in_future(df, "d", dt.date(2030, 1, 1)).count() == 0
+    assert quality.not_null(df, "k").count() == 1
+    child = spark.createDataFrame([(None,), (2,)], "k bigint")
+    assert [r.k for r in quality.relationships(child, "k", df, "k").collect()] == [2]
+
+
+def test_amount_mismatch_tolerance_is_strict(spark):
+    orders = spark.createDataFrame([(1, D("10.01")), (2, D("10.02"))], "order_id bigint, gross_order_amount decimal(18,2)")
+    lines = spark.createDataFrame([(1, D("10.00")), (2, D("10.00"))], "order_id bigint, line_amount decimal(18,2)")
+    assert [r.order_id for r in quality.order_amount_mismatch(orders, lines).collect()] == [2]
