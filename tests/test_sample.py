@@ -281,3 +281,11 @@ def test_amount_mismatch_tolerance_is_strict(spark):
     orders = spark.createDataFrame([(1, D("10.01")), (2, D("10.02"))], "order_id bigint, gross_order_amount decimal(18,2)")
     lines = spark.createDataFrame([(1, D("10.00")), (2, D("10.00"))], "order_id bigint, line_amount decimal(18,2)")
     assert [r.order_id for r in quality.order_amount_mismatch(orders, lines).collect()] == [2]
+
+
+def test_lookup_returns_each_found_key_once(spark):
+    from martforge.plans.extracts import lookup
+
+    keys = spark.createDataFrame([(1001,), (1001,), (1004,), (0,), (-1,)], "order_id bigint")
+    got = sorted(r.order_id for r in lookup(models(spark).fct_orders, "order_id", keys).collect())
+    assert got == [1001, 1004]
