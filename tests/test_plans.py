@@ -65,3 +65,51 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, tiny):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert seen[0] == seen[1] == seen[2]
+
+
+def test_a_product_on_a_third_of_all_lines_is_split_across_tasks(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from martforge.operators import staging
+    from martforge.operators.marts import fct_order_items
+
+    # Made-up lines: product 1 is on every third line, the rest spread over 997 products.
+    stamp = F.lit("2025-06-01 00:00:00").cast("timestamp_ntz")
+    items = spark.range(200000).select(
+        F.col("id").alias("order_item_id"), (F.col("id") % 5000).alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("bigint").alias("product_id"),
+        F.lit(1).cast("bigint").alias("quantity"), F.lit(100).cast("bigint").alias("unit_price_cents"),
+        stamp.alias("_loaded_at"))
+    orders = spark.range(5000).select(
+        F.col("id").alias("order_id"), F.lit(1).cast("bigint").alias("customer_id"), F.lit("paid").alias("status"),
+        F.lit(dt.date(2025, 5, 1)).alias("order_date"), stamp.alias("created_at"), stamp.alias("updated_at"),
+        stamp.alias("_loaded_at"))
+    products = spark.range(1, 1000).select(
+        F.col("id").alias("product_id"), F.lit("p").alias("product_name"), F.lit("c").alias("category"),
+        F.lit(50).cast("bigint").alias("unit_cost_cents"), stamp.alias("created_at"), stamp.alias("updated_at"),
+        stamp.alias("_loaded_at"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = fct_order_items(staging.stg_order_items(items), staging.stg_orders(orders), staging.stg_products(products))
+        assert len(df.collect()) == 200000
+        plan = _plan(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
