@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key's partition even where that costs an extra shuffle, as
+    # when two joins on the customer id share one stage.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Filters on joined keys may prune the other side's scan at run time.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",

@@ -113,3 +113,53 @@ def test_a_product_on_a_third_of_all_lines_is_split_across_tasks(spark):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_a_customer_with_a_third_of_all_orders_is_split_across_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from martforge.plans.history_runs import country_at_order_time
+
+    # Made-up orders: customer 1 places every third order; each customer has two history versions.
+    stamp = F.lit("2025-06-01 00:00:00").cast("timestamp_ntz")
+    orders = spark.range(200000).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 4999 + 2).cast("bigint").alias("customer_id"),
+        (stamp - F.expr("make_interval(0, 0, 0, 0, 0, 0, 0)") + F.expr("make_interval(0, 0, 0, cast(id % 60 as int))"))
+        .alias("created_at"),
+    )
+    history = spark.range(1, 5001).select(F.col("id").alias("customer_id")).crossJoin(
+        spark.createDataFrame([(0,), (1,)], "v int")
+    ).select(
+        "customer_id",
+        F.when(F.col("v") == 0, F.lit("vn")).otherwise(F.lit("SG ")).alias("country_code"),
+        F.when(F.col("v") == 0, stamp).otherwise(stamp + F.expr("make_interval(0, 0, 0, 30)")).alias("dbt_valid_from"),
+        F.when(F.col("v") == 0, stamp + F.expr("make_interval(0, 0, 0, 30)")).alias("dbt_valid_to"),
+    )
+    customers = spark.range(1, 5001).select(F.col("id").alias("customer_id"), F.lit("SG").alias("country_code"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = country_at_order_time(orders, history, customers)
+        rows = df.collect()
+        plan = _plan(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == 200000
+    assert {r.history_country_code for r in rows} == {"VN", "SG"}
+    assert "skew=true" in plan
