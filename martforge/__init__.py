@@ -17,6 +17,8 @@ Layout:
                  operators over a folder of raw tables.
 - ``streaming``  Structured Streaming versions of the staging, payment and
                  daily revenue jobs.
+- ``session``    The session settings the jobs are designed for: adaptive,
+                 skew-splitting execution, ANSI arithmetic, UTC, RocksDB state.
 """
 
 __version__ = "0.1.0"
