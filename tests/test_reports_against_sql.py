@@ -64,3 +64,9 @@ from w group by 1
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(hs) if abs(x - v) < 1e-9]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_sql_on_odd_rows(spark, odd, name):
+    sql = getattr(reports, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(reports, name)(spark, odd), sql, odd)
