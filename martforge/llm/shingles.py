@@ -11,8 +11,8 @@ import numpy as np
 BLANKS = b"\t\n\x0b\x0c\r "
 LOWERED = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 IS_BLANK = bytes(b in BLANKS for b in range(256))
-BASE = np.uint64(0x9E3779B97F4A7C15)
-BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -22,9 +22,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    powers = np.full(n + 1, base)
-    powers[0] = 1
+def powers_of(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of an odd number, from 1 on, modulo 2**64."""
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
     return np.cumprod(powers, dtype=np.uint64)
 
 
@@ -43,8 +44,8 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
 
     # A word's hash is its polynomial, from running sums over all bytes.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
-        (data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data) - 1), dtype=np.uint64)])
-    hashes = mixed((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, len(data))[starts])
+        (data.astype(np.uint64) + np.uint64(1)) * powers_of(BASE, len(data)), dtype=np.uint64)])
+    hashes = mixed((sums[ends] - sums[starts]) * powers_of(BASE_INVERSE, len(data) + 1)[starts])
 
     text_ends = np.cumsum([len(e) + 1 for e in encoded])
     counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
@@ -56,7 +57,7 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     for i in range(words):
         word = np.where(first + i < last, hashes[np.minimum(first + i, max(len(hashes) - 1, 0))], np.uint64(0)) \
             if len(hashes) else value
-        value = mixed(value * BASE + word + np.uint64(1))
+        value = mixed(value * np.uint64(BASE) + word + np.uint64(1))
     order = np.lexsort((value, owner))
     value, owner = value[order], owner[order]
     new = np.ones(len(value), bool)
