@@ -7,9 +7,11 @@ table's job, so a merge that fails part-way never leaves a half-merged table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 EARLIEST_DATE = dt.date(1900, 1, 1)
@@ -42,7 +44,7 @@ def align_updates(target_columns: list[str], updates: DataFrame, on_schema_chang
 
     ``ignore`` drops new columns, ``fail`` raises on them and
     ``append_new_columns`` keeps them after the stored ones.  Stored columns
-    that the updates lack are filled with NULL.
+    that the updates lack stay out; a merge keeps their stored values.
     """
     if on_schema_change not in SCHEMA_CHANGE_MODES:
         raise ValueError(f"on_schema_change must be one of {SCHEMA_CHANGE_MODES}")
@@ -50,22 +52,36 @@ def align_updates(target_columns: list[str], updates: DataFrame, on_schema_chang
     if new_columns and on_schema_change == "fail":
         raise SchemaChangeError(f"updates add columns {new_columns}")
     kept_new = new_columns if on_schema_change == "append_new_columns" else []
-    missing = [c for c in target_columns if c not in updates.columns]
-    for c in missing:
-        updates = updates.withColumn(c, F.lit(None))
-    return updates.select(*target_columns, *kept_new)
+    return updates.select(*[c for c in target_columns if c in updates.columns], *kept_new)
 
 
 def merge_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows whose key has no update, plus every update.
+    """The target with each row replaced by the update of its key, and new keys inserted.
 
-    Matched rows are replaced, new keys inserted and nothing deleted.  A NULL
-    key never matches.  Columns only the updates carry are NULL on kept rows.
+    Nothing is deleted, and a NULL key never matches.  A column that the
+    updates lack keeps its stored value, NULL on inserted rows; a column that
+    only they have is NULL on rows without an update.  A column whose type
+    differs raises at once.  Keys that repeat in the updates fail the job that
+    computes the merge, since no order says which row should win.
     """
-    kept = target.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates, allowMissingColumns=True).select(
-        *target.columns, *[c for c in updates.columns if c not in target.columns]
-    )
+    types = dict(target.dtypes)
+    if changed := [c for c, t in updates.dtypes if types.get(c, t) != t]:
+        raise SchemaChangeError(f"updates change the type of {changed}")
+    values = [c for c in updates.columns if c not in keys]
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    repeated = known & (F.count(F.lit(1)).over(W.partitionBy(*keys)) > 1)
+    message = F.concat(F.lit("updates repeat the key "), F.to_json(F.struct(*keys)))
+    update = F.struct(F.lit(True).alias("_new"), *values)
+    checked = updates.select(*keys, F.when(repeated, F.raise_error(message)).otherwise(update).alias("_update"))
+    joined = target.join(checked, keys, "full_outer")
+    updated = F.col("_update").isNotNull()
+
+    def merged(c: str) -> Column:
+        if c not in values:
+            return F.col(c)
+        return F.when(updated, F.col(f"_update.{c}")).otherwise(F.col(c) if c in types else F.lit(None)).alias(c)
+
+    return joined.select(*[merged(c) for c in [*target.columns, *[c for c in values if c not in types]]])
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -105,7 +121,3 @@ def changed_keys(frames: list[DataFrame], key: str, loaded_at: str, since: dt.da
         out = out.unionByName(p)
     return out.distinct()
 
-
-def period_values(df: DataFrame, rule: Callable[[DataFrame], Column]) -> list[str]:
-    """The distinct periods ``df`` covers, as text; one small list to the driver."""
-    return sorted(str(r[0]) for r in df.select(rule(df).alias("p")).distinct().collect())

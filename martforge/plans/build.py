@@ -64,7 +64,7 @@ COLUMN_COMMENTS = {
 
 def fct_orders_table(spark: SparkSession, root: str) -> StoredTable:
     """The stored order fact: months of order_date, rows in date order within each."""
-    return StoredTable(spark, root, period_of=month_period("order_date"), sort_by=("order_date",), layout="range")
+    return StoredTable(spark, root, period_of=month_period("order_date"), sort_by=("order_date", "order_id"), layout="range")
 
 
 def write_fct_orders(models: ShopModels, root: str, label: str) -> StoredTable:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import MONEY, ts_literal
-from martforge.operators.incremental import align_updates, lookback_slice, lookback_start
+from martforge.operators.incremental import align_updates, lookback_slice, lookback_start, merge_by_key
 from martforge.operators.revenue import daily_revenue
 from martforge.plans.models import ShopModels
 from martforge.sources.sinks import describe_columns
@@ -87,21 +87,13 @@ def refresh_daily_revenue(
     start = lookback_start(newest, "revenue_date", lookback_days)
     window = lookback_slice(models.orders_from(start).fct_orders, "order_date", start)
     updates = daily_revenue(window, stamp, extra_measures=extra_measures)
-    stored_columns = [f.name for f in snap.schema.fields]
-    updates = align_updates(stored_columns, updates, on_schema_change)
-
-    candidates = table.read(periods=[p for p in snap.segments if p >= _period_of(start)], snapshot=snap)
-    month = month_period("revenue_date")
-    touched = updates.select(month(updates).alias("_m")).distinct()
-    kept = (
-        candidates.join(updates.select("revenue_date"), "revenue_date", "left_anti")
-        .withColumn("_m", month(candidates))
-        .join(touched, "_m", "left_semi")
-        .drop("_m")
-    )
-    merged = kept.unionByName(updates, allowMissingColumns=True).select(*updates.columns)
+    updates = align_updates([f.name for f in snap.schema.fields], updates, on_schema_change)
+
+    months = [p for p in snap.segments if p >= _period_of(start)]
+    merged = merge_by_key(table.read(periods=months, snapshot=snap), updates, ["revenue_date"])
+    merged = describe_columns(merged, DAILY_REVENUE_COLUMN_COMMENTS)
     return table.replace_periods(
-        merged, label, allow_new_columns=on_schema_change == "append_new_columns", before_commit=before_commit
+        merged, label, periods=months, allow_new_columns=on_schema_change == "append_new_columns", before_commit=before_commit
     )
 
 
@@ -131,10 +123,9 @@ def replay_daily_revenue_runs(
     Runs already committed to ``table`` are skipped, so calling this again
     after a stop repeats the unfinished run and carries on from there.
     """
-    done = table.labels()
     for run_time in run_times:
         label = run_label(run_time)
-        if label in done:
+        if table.committed(label):
             continue
         models = ShopModels(spark, location, loaded_before=run_time)
         refresh_daily_revenue(

@@ -27,7 +27,7 @@ GROUP_KEYS = ["revenue_month", "customer_id"]
 
 
 def monthly_revenue_table(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, period_of=month_period("revenue_month"), sort_by=("customer_id",), layout="hash")
+    return StoredTable(spark, root, period_of=month_period("revenue_month"), sort_by=("customer_id",))
 
 
 def _groups_of(orders: DataFrame, changed: DataFrame) -> DataFrame:

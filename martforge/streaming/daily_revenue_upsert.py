@@ -120,7 +120,7 @@ class DailyRevenueUpsert:
         self.as_of = as_of
         self.minimum_order_date = minimum_order_date
         self.orders = StoredTable(
-            spark, f"{self.root}/fct_orders", period_of=month_period("order_date"), sort_by=("order_date",),
+            spark, f"{self.root}/fct_orders", period_of=month_period("order_date"), sort_by=("order_date", "order_id"),
         )
         self.revenue = StoredTable(
             spark, f"{self.root}/daily_revenue", period_of=month_period("revenue_date"),

@@ -26,6 +26,18 @@ def test_merge_replaces_inserts_and_keeps(spark):
     assert got == sorted([(1, "a", None), (2, "B", 1), (3, "C", 1), (None, "n", None), (None, "N", 1)], key=str)
 
 
+def test_merge_refuses_faulty_updates_and_keeps_absent_columns(spark):
+    target = spark.createDataFrame([(1, "a", 7), (2, "b", 8)], "k bigint, v string, w int")
+    got = merge_by_key(target, spark.createDataFrame([(2, "B"), (3, "C")], "k bigint, v string"), ["k"])
+    assert got.columns == ["k", "v", "w"]
+    assert sorted(map(tuple, got.collect())) == [(1, "a", 7), (2, "B", 8), (3, "C", None)]
+    with pytest.raises(SchemaChangeError, match="type"):
+        merge_by_key(target, spark.createDataFrame([(2, "9")], "k bigint, w string"), ["k"])
+    twice = spark.createDataFrame([(2, "B"), (2, "B")], "k bigint, v string")
+    with pytest.raises(Exception, match="repeat the key"):
+        merge_by_key(target, twice, ["k"]).collect()
+
+
 def test_lookback_start_of_empty_target(spark):
     empty = spark.createDataFrame([], "revenue_date date")
     assert lookback_start(empty, "revenue_date", 3) == dt.date(1899, 12, 29)
@@ -101,7 +113,7 @@ def test_restart_after_a_stop_matches_an_uninterrupted_sequence(spark, tiny):
     with pytest.raises(Stop):
         rr.replay_daily_revenue_runs(spark, tiny, rr.daily_revenue_table(spark, root), times, before_commit=stop_at)
     restarted = rr.daily_revenue_table(spark, root)
-    assert rr.run_label(dt.datetime(2025, 7, 1, 3)) not in restarted.labels()
+    assert not restarted.committed(rr.run_label(dt.datetime(2025, 7, 1, 3)))
     rr.replay_daily_revenue_runs(spark, tiny, restarted, times)
     assert sorted(map(tuple, restarted.read().collect())) == sorted(map(tuple, straight.read().collect()))
 
