@@ -1,4 +1,4 @@
-"""A small shop sample built in the tests: 5 customers, 6 orders, 4 products, 6 lines, 7 payments.
+"""A small shop sample built in the tests: 5 customers, 6 orders, 3 products, 7 lines, 6 payments.
 
 All rows are made up for the tests.  Times are day offsets from a fixed load
 time T, and every row was loaded at T.
@@ -20,60 +20,59 @@ def day(offset: int) -> dt.datetime:
 
 
 def customers() -> list[tuple]:
-    # Made-up people; each email is first.last at a reserved example domain.
+    # Made-up people at a reserved example domain.
     rows = [
-        (1, "An", "Nguyen", "AN.NGUYEN@EXAMPLE.COM", "vn", -300, -2),
-        (2, "Linh", "Tran", "linh.tran@example.com", "VN", -250, -5),
-        (3, "Maya", "Tan", "maya.tan@example.com", "SG", -180, -10),
-        (4, "Niran", "Suk", "niran.suk@example.com", "TH", -90, -1),
-        (5, "Minh", "Le", "minh.le@example.com", "VN", -10, -1),
+        (11, "Hoa", "Pham", "Hoa@Example.NET", "vn", -410, -33),
+        (12, "Somchai", "Dee", "somchai.d@example.net", "TH", -75, -12),
+        (13, "Wei", "Lim", "lim88@example.net", "SG", -61, -6),
+        (14, "Quynh", "Vo", "quynh@example.net", "VN", -44, -4),
+        (15, "Arun", "Chai", "arun.chai@example.net", "TH", -3, -3),
     ]
     return [(i, f, la, e, c, day(cr), day(up), T) for i, f, la, e, c, cr, up in rows]
 
 
 def orders() -> list[tuple]:
     rows = [
-        (1001, 1, "completed", -30, -28),
-        (1002, 1, "shipped", -10, -8),
-        (1003, 2, "paid", -7, -7),
-        (1004, 3, "completed", -5, -3),
-        (1005, 4, "completed", -3, -1),
-        (1006, 4, "cancelled", -1, -1),
+        (201, 11, "shipped", -40, -35),
+        (202, 12, "paid", -12, -11),
+        (203, 11, "completed", -9, -4),
+        (204, 13, "placed", -6, -6),
+        (205, 14, "completed", -4, -2),
+        (206, 13, "cancelled", -2, -1),
     ]
     return [(i, c, s, day(d).date(), day(d), day(u), T) for i, c, s, d, u in rows]
 
 
 def order_items() -> list[tuple]:
     rows = [
-        (9001, 1001, 501, 1, 4500),
-        (9002, 1002, 502, 2, 5500),
-        (9003, 1003, 503, 1, 2500),
-        (9004, 1004, 504, 2, 4000),
-        (9005, 1005, 502, 1, 3000),
-        (9006, 1006, 503, 1, 2500),
+        (801, 201, 31, 1, 3990),
+        (802, 202, 32, 6, 450),
+        (803, 203, 33, 2, 1890),
+        (804, 203, 32, 1, 450),
+        (805, 204, 33, 1, 1890),
+        (806, 205, 31, 2, 3890),
+        (807, 206, 32, 3, 450),
     ]
     return [(*r, T) for r in rows]
 
 
 def products() -> list[tuple]:
     rows = [
-        (501, "Mechanical Keyboard", "Accessories", 3000, -500, -40),
-        (502, "Wireless Mouse", "Accessories", 1200, -450, -20),
-        (503, "USB-C Hub", "Accessories", 1800, -300, -15),
-        (504, "Laptop Stand", "Office", 1500, -200, -10),
+        (31, "Desk Lamp", "Lighting", 1750, -600, -90),
+        (32, "Notebook A5", "Paper", 220, -365, -31),
+        (33, "Steel Bottle", "Kitchen", 990, -120, -8),
     ]
     return [(i, n, c, cost, day(cr), day(up), T) for i, n, c, cost, cr, up in rows]
 
 
 def payments() -> list[tuple]:
     rows = [
-        (7001, 1001, "card", "succeeded", 4500, -30),
-        (7002, 1002, "bank_transfer", "succeeded", 11000, -10),
-        (7003, 1003, "wallet", "succeeded", 2500, -7),
-        (7004, 1004, "card", "failed", 8000, -5),
-        (7005, 1004, "card", "succeeded", 8000, -5),
-        (7006, 1005, "wallet", "succeeded", 3000, -3),
-        (7007, 1005, "wallet", "refunded", 3000, -1),
+        (61, 201, "card", "succeeded", 3990, -40),
+        (62, 202, "wallet", "failed", 2700, -12),
+        (63, 202, "cod", "succeeded", 2700, -11),
+        (64, 203, "card", "succeeded", 4230, -9),
+        (65, 205, "bank_transfer", "succeeded", 7780, -4),
+        (66, 205, "bank_transfer", "refunded", 1280, -2),
     ]
     return [(i, o, m, s, a, day(p), T) for i, o, m, s, a, p in rows]
 

@@ -40,7 +40,7 @@ def test_missing_extra_retyped_and_null_are_reported(spark):
         .drop("line_count")
         .withColumn("extra", F.lit(1))
         .withColumn("paid_amount", F.col("paid_amount").cast("double"))
-        .withColumn("order_id", F.when(F.col("order_id") == 1001, None).otherwise(F.col("order_id")))
+        .withColumn("order_id", F.when(F.col("order_id") == 201, None).otherwise(F.col("order_id")))
     )
     got = sorted(tuple(r) for r in contract_violations(bad, FCT_ORDERS_CONTRACT, FCT_ORDERS_REQUIRED).collect())
     assert got == [("extra", "extra", 0), ("line_count", "missing", 0), ("order_id", "null", 1),
@@ -72,9 +72,9 @@ def test_raw_load_quarantines_bad_rows(spark):
     schema = RAW_SCHEMAS["shop_customers"]
     target = StoredTable(spark, new_workspace(spark, "load"))
     load_raw(raw, schema, target, "load", {f.name for f in schema.fields}, {"country_code": 2})
-    assert sorted(r.customer_id for r in loaded_rows(target, schema).collect()) == [4, 5, 5]
+    assert sorted(r.customer_id for r in loaded_rows(target, schema).collect()) == [14, 15, 15]
     reasons = {r.customer_id: r._reject_reason for r in quarantined_rows(target).collect()}
-    assert reasons == {1: "country_code: longer than 2", 2: "country_code: longer than 2", 3: "email: missing"}
+    assert reasons == {11: "country_code: longer than 2", 12: "country_code: longer than 2", 13: "email: missing"}
     counts = load_counts(spark, {"shop_customers": target}).first()
     assert (counts.rows_read, counts.rows_loaded, counts.rows_rejected) == (6, 3, 3)
 

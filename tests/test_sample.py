@@ -28,27 +28,28 @@ def test_fct_orders_and_margins(spark):
     m = models(spark)
     orders = {r.order_id: r for r in m.fct_orders.collect()}
     expected = {
-        1001: (1, D("45.00"), D("45.00"), D("0.00"), D("45.00"), day(-30), 0, True),
-        1002: (2, D("110.00"), D("110.00"), D("0.00"), D("110.00"), day(-10), 0, True),
-        1003: (1, D("25.00"), D("25.00"), D("0.00"), D("25.00"), day(-7), 0, True),
-        1004: (2, D("80.00"), D("80.00"), D("0.00"), D("80.00"), day(-5), 1, True),
-        1005: (1, D("30.00"), D("30.00"), D("30.00"), D("0.00"), day(-3), 0, True),
-        1006: (1, D("25.00"), D("0.00"), D("0.00"), D("0.00"), None, 0, False),
+        201: (1, 1, D("39.90"), D("39.90"), D("0.00"), D("39.90"), day(-40), 0, True),
+        202: (1, 6, D("27.00"), D("27.00"), D("0.00"), D("27.00"), day(-11), 1, True),
+        203: (2, 3, D("42.30"), D("42.30"), D("0.00"), D("42.30"), day(-9), 0, True),
+        204: (1, 1, D("18.90"), D("0.00"), D("0.00"), D("0.00"), None, 0, False),
+        205: (1, 2, D("77.80"), D("77.80"), D("12.80"), D("65.00"), day(-4), 0, True),
+        206: (1, 3, D("13.50"), D("0.00"), D("0.00"), D("0.00"), None, 0, False),
     }
-    for oid, (qty, gross, paid, refunded, net, last, failed, is_paid) in expected.items():
+    for oid, want in expected.items():
         r = orders[oid]
-        assert (r.line_count, r.item_quantity, r.gross_order_amount, r.paid_amount, r.refunded_amount) == (
-            1, qty, gross, paid, refunded)
-        assert (r.net_paid_amount, r.last_paid_at, r.failed_payment_count, r.is_paid_order) == (
-            net, last, failed, is_paid)
-    lines = {r.order_id: (r.line_cost, r.gross_margin) for r in m.fct_order_items.collect()}
+        assert (
+            r.line_count, r.item_quantity, r.gross_order_amount, r.paid_amount, r.refunded_amount,
+            r.net_paid_amount, r.last_paid_at, r.failed_payment_count, r.is_paid_order,
+        ) == want
+    lines = {r.order_item_id: (r.line_cost, r.gross_margin) for r in m.fct_order_items.collect()}
     assert lines == {
-        1001: (D("30.00"), D("15.00")),
-        1002: (D("24.00"), D("86.00")),
-        1003: (D("18.00"), D("7.00")),
-        1004: (D("30.00"), D("50.00")),
-        1005: (D("12.00"), D("18.00")),
-        1006: (D("18.00"), D("7.00")),
+        801: (D("17.50"), D("22.40")),
+        802: (D("13.20"), D("13.80")),
+        803: (D("19.80"), D("18.00")),
+        804: (D("2.20"), D("2.30")),
+        805: (D("9.90"), D("9.00")),
+        806: (D("35.00"), D("42.80")),
+        807: (D("6.60"), D("6.90")),
     }
 
 
@@ -59,49 +60,43 @@ def test_dim_customers(spark):
         return day(n).date()
 
     expected = {
-        1: ("An Nguyen", d(-30), d(-10), 2, D("155.00"), "active"),
-        2: ("Linh Tran", d(-7), d(-7), 1, D("25.00"), "active"),
-        3: ("Maya Tan", d(-5), d(-5), 1, D("80.00"), "active"),
-        4: ("Niran Suk", d(-3), d(-3), 1, D("0.00"), "prospect"),
-        5: ("Minh Le", None, None, 0, D("0.00"), "prospect"),
+        11: ("Hoa Pham", d(-40), d(-9), 2, D("82.20"), "active"),
+        12: ("Somchai Dee", d(-12), d(-12), 1, D("27.00"), "active"),
+        13: ("Wei Lim", d(-6), d(-6), 1, D("0.00"), "prospect"),
+        14: ("Quynh Vo", d(-4), d(-4), 1, D("65.00"), "active"),
+        15: ("Arun Chai", None, None, 0, D("0.00"), "prospect"),
     }
     for cid, want in expected.items():
         r = got[cid]
         assert (r.customer_name, r.first_order_date, r.most_recent_order_date, r.lifetime_order_count,
                 r.lifetime_value, r.customer_segment) == want
-    assert got[1].email == "an.nguyen@example.com" and got[1].country_code == "VN"
+    assert got[11].email == "hoa@example.net" and got[11].country_code == "VN"
 
 
 def test_dim_products(spark):
     got = {r.product_id: (r.unit_cost, r.product_category) for r in models(spark).dim_products.collect()}
-    assert got == {
-        501: (D("30.00"), "accessories"),
-        502: (D("12.00"), "accessories"),
-        503: (D("18.00"), "accessories"),
-        504: (D("15.00"), "office"),
-    }
+    assert got == {31: (D("17.50"), "lighting"), 32: (D("2.20"), "paper"), 33: (D("9.90"), "kitchen")}
 
 
 def test_daily_revenue(spark):
     got = {r.revenue_date: r for r in models(spark).daily_revenue.collect()}
-    assert day(-1).date() not in got
-    expected = {-30: "45.00", -10: "110.00", -7: "25.00", -5: "80.00"}
-    for offset, amount in expected.items():
+    assert day(-2).date() not in got
+    expected = {-40: ("39.90", "39.90"), -12: ("27.00", "27.00"), -9: ("42.30", "42.30"), -4: ("77.80", "65.00")}
+    for offset, (gross, net) in expected.items():
         r = got[day(offset).date()]
-        assert (r.order_count, r.paid_order_count, r.net_revenue, r.average_paid_order_value) == (
-            1, 1, D(amount), D(amount).quantize(D("0.000001")))
-    r = got[day(-3).date()]
-    assert (r.gross_order_amount, r.net_revenue, r.average_paid_order_value) == (D("30.00"), D("0.00"), D("0E-6"))
+        assert (r.order_count, r.paid_order_count, r.gross_order_amount, r.net_revenue) == (1, 1, D(gross), D(net))
+        assert r.average_paid_order_value == D(net).quantize(D("0.000001"))
+    r = got[day(-6).date()]
+    assert (r.order_count, r.paid_order_count, r.net_revenue, r.average_paid_order_value) == (1, 0, D("0.00"), None)
 
 
 def test_monthly_customer_revenue(spark):
     got = [tuple(r) for r in models(spark).monthly_customer_revenue.collect()]
     assert got == [
-        (dt.date(2025, 5, 1), 1, 1, D("45.00")),
-        (dt.date(2025, 6, 1), 1, 1, D("110.00")),
-        (dt.date(2025, 6, 1), 2, 1, D("25.00")),
-        (dt.date(2025, 6, 1), 3, 1, D("80.00")),
-        (dt.date(2025, 6, 1), 4, 1, D("0.00")),
+        (dt.date(2025, 5, 1), 11, 1, D("39.90")),
+        (dt.date(2025, 6, 1), 11, 1, D("42.30")),
+        (dt.date(2025, 6, 1), 12, 1, D("27.00")),
+        (dt.date(2025, 6, 1), 14, 1, D("65.00")),
     ]
 
 
@@ -116,7 +111,7 @@ def test_date_floor_keeps_the_floor_day(spark):
 
 def test_lines_and_payments_do_not_multiply(spark):
     order = [(1, 1, "paid", day(-1).date(), T, T, T)]
-    lines = [(11, 1, 501, 1, 1000, T), (12, 1, 502, 2, 500, T)]
+    lines = [(11, 1, 31, 1, 1000, T), (12, 1, 32, 2, 500, T)]
     pays = [
         (21, 1, "card", "succeeded", 1000, day(-1), T),
         (22, 1, "card", "succeeded", 1000, day(-1), T),
@@ -137,8 +132,8 @@ def test_order_without_lines_fails_positive_but_not_mismatch(spark):
 
 
 def test_pending_payment_only(spark):
-    pays = [(21, 1001, "card", "pending", 4500, None, T)]
-    r = [x for x in models(spark, shop_payments=pays).fct_orders.collect() if x.order_id == 1001][0]
+    pays = [(21, 201, "card", "pending", 4500, None, T)]
+    r = [x for x in models(spark, shop_payments=pays).fct_orders.collect() if x.order_id == 201][0]
     assert (r.paid_amount, r.refunded_amount, r.last_paid_at, r.failed_payment_count) == (
         D("0.00"), D("0.00"), None, 0)
 
@@ -159,12 +154,12 @@ def test_status_with_a_tab_is_its_own_value(spark):
 
 
 def test_line_without_product_is_dropped_and_flagged(spark):
-    lines = [(11, 1001, 501, 1, 4500, T), (12, 1001, 999, 1, 1000, T)]
+    lines = [(11, 201, 31, 1, 4500, T), (12, 201, 999, 1, 1000, T)]
     m = models(spark, shop_order_items=lines)
-    assert [r.order_item_id for r in m.fct_order_items.where("order_id = 1001").collect()] == [11]
+    assert [r.order_item_id for r in m.fct_order_items.where("order_id = 201").collect()] == [11]
     flagged = quality.order_amount_mismatch(m.fct_orders, m.fct_order_items).collect()
     assert [(r.order_id, r.gross_order_amount, r.expected_amount) for r in flagged] == [
-        (1001, D("55.00"), D("45.00"))]
+        (201, D("55.00"), D("45.00"))]
 
 
 def test_segments_at_the_edges(spark):
@@ -206,10 +201,10 @@ def test_daily_and_monthly_disagree_on_placed_orders(spark):
 
 
 def test_prospect_can_have_orders_and_negative_value(spark):
-    rows = [(1, 1, "completed", day(-2).date(), T, T, T)]
+    rows = [(1, 11, "completed", day(-2).date(), T, T, T)]
     pays = [(21, 1, "card", "refunded", 500, day(-1), T)]
     m = models(spark, shop_orders=rows, shop_payments=pays)
-    r = [x for x in m.dim_customers.collect() if x.customer_id == 1][0]
+    r = [x for x in m.dim_customers.collect() if x.customer_id == 11][0]
     assert (r.lifetime_order_count, r.lifetime_value, r.customer_segment) == (1, D("-5.00"), "prospect")
 
 
@@ -258,12 +253,12 @@ def test_a_day_whose_orders_are_all_cancelled_keeps_its_row(spark):
     table = rr.daily_revenue_table(spark, new_workspace(spark, "cancelled-day"))
     rr.refresh_daily_revenue(models(spark), table, "build")
     before = {r.revenue_date: r.order_count for r in table.read().collect()}
-    cancelled = [(o, c, "cancelled" if o == 1005 else s, d, cr, u, lo) for o, c, s, d, cr, u, lo in sample.orders()]
+    cancelled = [(o, c, "cancelled" if o == 205 else s, d, cr, u, lo) for o, c, s, d, cr, u, lo in sample.orders()]
     rr.refresh_daily_revenue(models(spark, shop_orders=cancelled), table, "run")
     after = {r.revenue_date: r.order_count for r in table.read().collect()}
-    assert after[day(-3).date()] == before[day(-3).date()] == 1
+    assert after[day(-4).date()] == before[day(-4).date()] == 1
     full = {r.revenue_date for r in models(spark, shop_orders=cancelled).daily_revenue.collect()}
-    assert day(-3).date() not in full
+    assert day(-4).date() not in full
 
 
 def test_nulls_pass_the_generic_checks(spark):
@@ -286,6 +281,6 @@ def test_amount_mismatch_tolerance_is_strict(spark):
 def test_lookup_returns_each_found_key_once(spark):
     from martforge.plans.extracts import lookup
 
-    keys = spark.createDataFrame([(1001,), (1001,), (1004,), (0,), (-1,)], "order_id bigint")
+    keys = spark.createDataFrame([(201,), (201,), (204,), (0,), (-1,)], "order_id bigint")
     got = sorted(r.order_id for r in lookup(models(spark).fct_orders, "order_id", keys).collect())
-    assert got == [1001, 1004]
+    assert got == [201, 204]
