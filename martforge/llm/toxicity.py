@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.shared import table
+from martforge.llm.shared import stored, table
 
 WORD = re.compile(r"[^\W\d_]+")
 # Beginnings of a word that count as features beside the word itself, in characters.
@@ -95,8 +95,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame
     last = known.select(order.alias("h")).orderBy("h").limit(most).agg(F.max("h")).first()[0]
     if last is None:
         return known.limit(0).select(F.lit("").alias("text"), "toxic")
-    # Both sides are cut before they meet, so the join moves the sample only.
-    return docs.where(order <= last).select("doc_id", "text").join(known.where(order <= last), "doc_id").select("text", "toxic")
+    # At most ``most`` short rows are broadcast, so no text is shuffled.
+    chosen = F.broadcast(known.where(order <= last))
+    return stored(docs.where(order <= last).select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "labelled-texts")
 
 
 def _telling_features(sample: DataFrame) -> tuple[list[str], int, int]:
