@@ -68,7 +68,7 @@ def snapshot_rows(
 
     ``open_rows`` are the history's open versions, ``gone`` has (``key``,
     ``last_close``) for keys with no open version, and ``source`` the current
-    rows (of rows sharing a key, the latest ``updated_at`` is taken).  The result holds
+    rows, one per key.  The result holds
     the open versions after the run (NULL ``dbt_valid_to``), the versions
     this run closes, and a tombstone per key left with no open version: a
     row with only the key and its last close in ``dbt_valid_to`` and a NULL
@@ -78,10 +78,14 @@ def snapshot_rows(
     attributes = [c for c in columns if c != key]
     now = ts_literal(as_of)
     guard = F.lit("snapshot source has a NULL key or updated_at")
-    # One row per key; of rows sharing a key the latest updated_at wins, ties
-    # broken by the remaining columns, so a recomputed partition picks the same.
-    ordered = [updated_at, *[c for c in attributes if c != updated_at]]
-    latest = source.groupBy(key).agg(F.max(F.struct(*ordered)).alias("_r")).select(key, "_r.*")
+    # Exact copies of a row are one; different rows that share a key fail the run.
+    row_of = F.struct(*attributes)
+    repeated = F.concat(F.lit("snapshot source has different rows with key "), F.col(key).cast("string"))
+    latest = (
+        source.groupBy(key).agg(F.min(row_of).alias("_low"), F.max(row_of).alias("_r"))
+        .select(key, F.when(F.col("_low").eqNullSafe(F.col("_r")), F.col("_r")).otherwise(F.raise_error(repeated)).alias("_r"))
+        .select(key, "_r.*")
+    )
     src = latest.select(
         F.when(F.col(key).isNull() | F.col(updated_at).isNull(), F.raise_error(guard))
         .otherwise(F.col(key))

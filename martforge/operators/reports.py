@@ -417,3 +417,110 @@ def lapsed_customers_by_segment(
         _sum28("lifetime_value").alias("lifetime_value"),
         F.avg(away).alias("avg_days_away"),
     )
+
+
+def category_refund_rate_monthly(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Refunded over paid money per product category and order month, orders not cancelled.
+
+    An order's money is split over its categories by their share of its lines,
+    so a month's parts add up to its orders.  Orders without lines, or whose
+    lines come to nothing, are left out; refunds count in the order's month.
+    """
+    categories = (
+        items.join(products.select("product_id", "product_category"), "product_id")
+        .groupBy("order_id", "product_category").agg(F.sum("line_amount").alias("amount"))
+    )
+    total = F.sum("amount").over(Window.partitionBy("order_id"))
+    kept = orders.where(not_cancelled()).select(
+        "order_id", month_start("order_date").alias("order_month"), "paid_amount", "refunded_amount"
+    )
+    share = F.col("amount").cast("double") / F.col("total").cast("double")
+    return (
+        categories.withColumn("total", total).where("total > 0").join(kept, "order_id")
+        .groupBy("order_month", "product_category")
+        .agg(
+            F.sum(F.col("paid_amount").cast("double") * share).alias("paid_amount"),
+            F.sum(F.col("refunded_amount").cast("double") * share).alias("refunded_amount"),
+        )
+        .withColumn("refund_rate", F.try_divide("refunded_amount", "paid_amount"))
+    )
+
+
+def load_volume_anomalies(loads: dict[str, DataFrame]) -> DataFrame:
+    """Rows that each table received per day, against the mean of the seven days before.
+
+    ``loads`` maps table names to their ``_loaded_at``.  Days without a load
+    count as 0.  Less than half the mean is ``low`` and more than twice it is
+    ``high``.
+    """
+    days = None
+    for name, rows in loads.items():
+        counts = rows.groupBy(F.to_date("_loaded_at").alias("load_date")).agg(F.count(F.lit(1)).alias("row_count"))
+        named = counts.where("load_date IS NOT NULL").select(F.lit(name).alias("table_name"), "load_date", "row_count")
+        days = named if days is None else days.unionByName(named)
+    # Each day also stands for the days up to the next load, which received nothing.
+    following = F.lead("load_date").over(Window.partitionBy("table_name").orderBy("load_date"))
+    spans = days.withColumn("upto", F.coalesce(F.date_sub(following, 1), F.col("load_date")))
+    every = spans.withColumn("day", F.explode(F.sequence("load_date", "upto"))).select(
+        "table_name",
+        F.col("day").alias("load_date"),
+        F.when(F.col("day") == F.col("load_date"), F.col("row_count")).otherwise(0).alias("row_count"),
+    )
+    before = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(-7, -1)
+    count, average = F.col("row_count"), F.col("trailing_average")
+    status = F.when(count * 2 < average, "low").when(count > average * 2, "high").otherwise("normal")
+    return every.withColumn("trailing_average", F.avg("row_count").over(before)).withColumn("status", status)
+
+
+def order_status_transitions(extracts: DataFrame) -> DataFrame:
+    """Orders per pair of statuses in consecutive extracts, and the mean hours between.
+
+    ``extracts`` has staged orders with ``extracted_at``.  Only orders present
+    in both of two neighbouring extracts count.  An order that kept its status
+    has been in it until the later extract.
+    """
+    loads = extracts.select("extracted_at").distinct().withColumn(
+        "load_before", F.lag("extracted_at").over(Window.orderBy("extracted_at"))
+    )
+    turn = Window.partitionBy("order_id").orderBy("extracted_at")
+    moves = extracts.select(
+        "extracted_at",
+        F.col("order_status").alias("to_status"),
+        "updated_at",
+        F.lag("extracted_at").over(turn).alias("seen_before"),
+        F.lag("order_status").over(turn).alias("from_status"),
+        F.lag("updated_at").over(turn).alias("since"),
+    ).join(loads, "extracted_at").where("seen_before = load_before")
+    until = F.when(F.col("from_status").eqNullSafe(F.col("to_status")), F.col("extracted_at")).otherwise(F.col("updated_at"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("since"), until) / F.lit(3.6e9)
+    return moves.groupBy("extracted_at", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("order_count"), F.avg(hours).alias("average_hours")
+    )
+
+
+def products_bought_together(items: DataFrame, orders: DataFrame, products: DataFrame, min_orders: int = 10) -> DataFrame:
+    """Pairs of products that share at least ``min_orders`` orders not cancelled, with their lift.
+
+    A product counts once per order.  Pairs are made within one order, whose
+    number of lines does not grow with the shop.
+    """
+    baskets = (
+        items.join(orders.where(not_cancelled()).select("order_id"), "order_id")
+        .join(products.select("product_id"), "product_id").select("order_id", "product_id").distinct()
+    )
+    single = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    one = baskets.select("order_id", F.col("product_id").alias("product_id_a"))
+    two = baskets.select("order_id", F.col("product_id").alias("product_id_b"))
+    pairs = (
+        one.join(two, "order_id").where("product_id_a < product_id_b")
+        .groupBy("product_id_a", "product_id_b").agg(F.count(F.lit(1)).alias("order_count")).where(F.col("order_count") >= min_orders)
+    )
+    all_orders = baskets.agg(F.count_distinct("order_id")).first()[0]
+    return (
+        pairs.join(single.select(F.col("product_id").alias("product_id_a"), F.col("orders").alias("order_count_a")), "product_id_a")
+        .join(single.select(F.col("product_id").alias("product_id_b"), F.col("orders").alias("order_count_b")), "product_id_b")
+        .select(
+            "product_id_a", "product_id_b", "order_count", "order_count_a", "order_count_b",
+            (F.col("order_count").cast("double") * all_orders / (F.col("order_count_a") * F.col("order_count_b"))).alias("lift"),
+        )
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -85,6 +86,11 @@ def write_fct_orders_clustered(spark: SparkSession, location: str) -> DataFrame:
     return table.read()
 
 
+def write_mart(name: str, df: DataFrame, root: str, label: str) -> StoredTable:
+    """Rebuild a mart in full, with its table and column descriptions."""
+    return write_table(df, root, label, TABLE_COMMENTS.get(name), COLUMN_COMMENTS.get(name, {}))
+
+
 def write_marts(models: ShopModels, warehouse: str, label: str = "build") -> dict[str, StoredTable]:
     """Publish the staged views and rebuild the five marts under ``warehouse``."""
     spark = models.spark
@@ -94,7 +100,7 @@ def write_marts(models: ShopModels, warehouse: str, label: str = "build") -> dic
     stored_orders = tables["fct_orders"].read()
 
     def plain(name: str, df: DataFrame) -> StoredTable:
-        return write_table(df, f"{warehouse}/{name}", label, TABLE_COMMENTS.get(name), COLUMN_COMMENTS.get(name, {}))
+        return write_mart(name, df, f"{warehouse}/{name}", label)
 
     tables["fct_order_items"] = plain("fct_order_items", models.fct_order_items)
     metrics = mart_ops.customer_order_metrics(stored_orders)
@@ -275,12 +281,16 @@ def _seed(spark: SparkSession, location: str) -> DataFrame:
 def run_quality_suite(spark: SparkSession, location: str) -> DataFrame:
     """All 67 declared checks: failures, severity and status per check.
 
-    Row-level checks on one relation share one aggregate pass; each
-    uniqueness check is one grouping and each relationship one anti join.
+    The marts are stored first and the checks read the stored tables, so a
+    bad write fails them and the joins run once.  Row-level checks on one
+    relation share one aggregate pass; each uniqueness check is one grouping
+    and each relationship one anti join.
     """
     models = ShopModels(spark, location)
-    table = history_table(spark, new_workspace(spark, "quality_suite_history"))
-    history = read_history(build_customer_history(spark, location, table))
+    warehouse = new_workspace(spark, "quality_suite")
+    for name, stored in write_marts(models, warehouse).items():
+        models.use_stored(name, stored.read())
+    history = read_history(build_customer_history(spark, location, history_table(spark, f"{warehouse}/history")))
     found = declared_checks(models, _seed(spark, location), history)
     return q.union_all([check_frame(r, f) for r, f in found.items()])
 
@@ -296,31 +306,29 @@ def build_and_test(spark: SparkSession, location: str) -> DataFrame:
     models = ShopModels(spark, location)
     warehouse = new_workspace(spark, "build_and_test")
     seed = _seed(spark, location)
-    found = declared_checks(models, seed, None)
-    stored: dict[str, StoredTable] = {}
+    history: list[DataFrame] = []
 
     def write(name: str, df: DataFrame) -> None:
-        stored[name] = write_table(df, f"{warehouse}/{name}", "build", TABLE_COMMENTS.get(name),
-                                   COLUMN_COMMENTS.get(name, {}))
+        models.use_stored(name, write_mart(name, df, f"{warehouse}/{name}", "build").read())
+
+    def write_orders() -> None:
+        models.use_stored("fct_orders", write_fct_orders(models, f"{warehouse}/fct_orders", "build").read())
 
     def write_daily() -> None:
         table = daily_revenue_table(spark, f"{warehouse}/fct_daily_revenue")
-        table.replace_all(describe_columns(daily_revenue(stored["fct_orders"].read()), DAILY_REVENUE_COLUMN_COMMENTS),
+        table.replace_all(describe_columns(daily_revenue(models.fct_orders), DAILY_REVENUE_COLUMN_COMMENTS),
                           "build", DAILY_REVENUE_COMMENT)
-        stored["fct_daily_revenue"] = table
+        models.use_stored("fct_daily_revenue", table.read())
 
     def snapshot() -> None:
         history_root = history_table(spark, f"{warehouse}/snapshots/shop_customers_snapshot")
-        found["shop_customers_snapshot"] = snapshot_checks(
-            read_history(build_customer_history(spark, location, history_root))
-        )
+        history.append(read_history(build_customer_history(spark, location, history_root)))
 
     actions = {
         "order_status_seed": lambda: load_seed(seed, StoredTable(spark, f"{warehouse}/order_status_seed"), "build"),
         **{n: (lambda n=n: publish_view(getattr(models, n), n))
            for n in ("stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_payments")},
-        "fct_orders": lambda: stored.setdefault(
-            "fct_orders", write_fct_orders(models, f"{warehouse}/fct_orders", "build")),
+        "fct_orders": write_orders,
         "fct_order_items": lambda: write("fct_order_items", models.fct_order_items),
         "dim_customers": lambda: write("dim_customers", models.dim_customers),
         "dim_products": lambda: write("dim_products", models.dim_products),
@@ -338,11 +346,13 @@ def build_and_test(spark: SparkSession, location: str) -> DataFrame:
         if relation in actions:
             try:
                 actions[relation]()
-            except (SeedError, ContractViolation):
+            except (SeedError, ContractViolation, PySparkException):
                 failed.add(relation)
                 report.append((layer, relation, None, "error", "error"))
                 continue
             report.append((layer, relation, None, None, "built"))
+        # Built anew for each relation, so the checks read what has been stored by now.
+        found = declared_checks(models, seed, history[0] if history else None)
         if relation in found:
             for r in check_frame(relation, found[relation]).collect():
                 report.append((r.layer, r.check_name, r.failures, r.severity, r.status))

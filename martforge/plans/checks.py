@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import quality as q
-from martforge.operators.contracts import contract_violations
+from martforge.operators.contracts import ContractViolation, contract_violations
 from martforge.plans.models import ShopModels
 from martforge.plans.shop_sql import over_models
+from martforge.sources.storage import new_workspace
 from martforge.schemas import (
     FCT_ORDERS_CONTRACT,
     FCT_ORDERS_REQUIRED,
@@ -191,8 +193,20 @@ def source_freshness(spark: SparkSession, location: str, as_of: dt.datetime = DE
 
 
 def enforce_fct_orders_contract(spark: SparkSession, location: str) -> DataFrame:
-    """Violations of the order fact's declared contract; empty when it conforms."""
-    return contract_violations(ShopModels(spark, location).fct_orders, FCT_ORDERS_CONTRACT, FCT_ORDERS_REQUIRED)
+    """Try to store the order fact under its declared contract; the violations, empty when it conforms.
+
+    A violation of any kind refuses the write, and the table keeps what it had.
+    """
+    from martforge.plans.build import write_fct_orders
+
+    models = ShopModels(spark, location)
+    try:
+        written = write_fct_orders(models, f"{new_workspace(spark, 'contract')}/fct_orders", "build").read()
+    except (ContractViolation, PySparkException) as refused:
+        if "contract violated" not in str(refused):
+            raise
+        written = models.fct_orders
+    return contract_violations(written, FCT_ORDERS_CONTRACT, FCT_ORDERS_REQUIRED)
 
 
 # The same checks stated in SQL over the model CTEs, for comparison in tests.

@@ -210,27 +210,21 @@ def hard_deleted_customers_with_orders(spark: SparkSession, location: str) -> Da
 def country_at_order_time(orders: DataFrame, history: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's country as of the order's creation and today.
 
-    An equi-join on customer id with a range condition on the version's
-    validity; a customer has only a few versions, and adaptive execution
-    splits the partition of a customer with a very large share of orders.
+    Each customer's few versions are first gathered into one row, beside the
+    current country.  The orders then need a single join on the customer id,
+    and adaptive execution splits a customer with a very large share of them.
     """
-    versions = history.select(
-        F.col("customer_id").alias("h_customer_id"),
-        F.col(VALID_FROM).alias("h_from"),
-        F.col(VALID_TO).alias("h_to"),
-        clean_upper("country_code").alias("history_country_code"),
-    )
-    in_range = (
-        (F.col("customer_id") == F.col("h_customer_id"))
-        & (F.col("h_from") <= F.col("created_at"))
-        & (F.col("h_to").isNull() | (F.col("h_to") > F.col("created_at")))
+    version = F.struct(
+        F.col(VALID_FROM).alias("start"), F.col(VALID_TO).alias("end"), clean_upper("country_code").alias("country_code")
     )
+    versions = history.groupBy("customer_id").agg(F.collect_list(version).alias("versions"))
     current = customers.select("customer_id", F.col("country_code").alias("current_country_code"))
-    return (
-        orders.select("order_id", "customer_id", "created_at")
-        .join(versions, in_range, "left")
-        .join(current, "customer_id", "left")
-        .select("order_id", "customer_id", "created_at", "history_country_code", "current_country_code")
+    known = versions.join(current, "customer_id", "full_outer")
+    created = F.col("created_at")
+    then = F.filter("versions", lambda v: (v["start"] <= created) & (v["end"].isNull() | (v["end"] > created)))
+    return orders.select("order_id", "customer_id", "created_at").join(known, "customer_id", "left").select(
+        "order_id", "customer_id", "created_at",
+        F.get(then, F.lit(0))["country_code"].alias("history_country_code"), "current_country_code",
     )
 
 

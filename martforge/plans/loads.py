@@ -11,23 +11,23 @@ from martforge.sources.storage import new_workspace
 from martforge.sources.tables import StoredTable
 
 
-def load_raw_tables(spark: SparkSession, location: str, warehouse: str) -> dict[str, StoredTable]:
-    """Load each raw table as found at ``location`` into ``warehouse/raw/<table>``."""
-    targets = {}
+def load_raw_tables(spark: SparkSession, location: str, warehouse: str) -> tuple[dict[str, StoredTable], dict[str, int]]:
+    """Load each raw table as found at ``location`` into ``warehouse/raw/<table>``; the tables and their rows read."""
+    targets, rows_read = {}, {}
     for name in RAW_TABLES:
         schema = RAW_SCHEMAS[name]
         required = {f.name for f in schema.fields if (name, f.name) not in NULLABLE_RAW_COLUMNS}
         lengths = {col: n for (table, col), n in RAW_MAX_LENGTHS.items() if table == name}
         target = StoredTable(spark, f"{warehouse}/raw/{name}")
-        load_raw(spark.read.parquet(table_path(location, name)), schema, target, f"load {name}", required, lengths)
+        raw = spark.read.parquet(table_path(location, name))
+        rows_read[name] = load_raw(raw, schema, target, f"load {name}", required, lengths)
         targets[name] = target
-    return targets
+    return targets, rows_read
 
 
 def load_raw_sources(spark: SparkSession, location: str) -> DataFrame:
     """Load the five raw tables with declared types; report rows read, loaded and rejected."""
-    targets = load_raw_tables(spark, location, new_workspace(spark, "load_raw_sources"))
-    return load_counts(spark, targets)
+    return load_counts(*load_raw_tables(spark, location, new_workspace(spark, "load_raw_sources")))
 
 
 def load_status_seed(spark: SparkSession, location: str) -> DataFrame:

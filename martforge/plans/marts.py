@@ -1,18 +1,20 @@
 """Jobs that return the staged relations, intermediates and marts of one folder.
 
 Each job takes ``(spark, location)``, where ``location`` is the folder of raw
-Parquet tables, and returns a lazy DataFrame.  Staged relations are also
-published as temporary views under their model names, since staging is
-meant to be queried, not stored.
+Parquet tables.  Staged relations are lazy and also published as temporary
+views under their model names, since staging is meant to be queried, not
+stored.  The facts and dimensions are rebuilt as stored tables and read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.plans.build import write_fct_orders, write_mart
 from martforge.plans.models import ShopModels
 from martforge.plans.shop_sql import over_models
 from martforge.sources.sinks import publish_view
+from martforge.sources.storage import new_workspace
 
 
 def stg_customers(spark: SparkSession, location: str) -> DataFrame:
@@ -56,13 +58,18 @@ def orders_enriched(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fct_orders(spark: SparkSession, location: str) -> DataFrame:
-    """The order fact."""
-    return ShopModels(spark, location).fct_orders
+    """The order fact: checked against its contract, stored by order month and read back."""
+    return write_fct_orders(ShopModels(spark, location), f"{new_workspace(spark, 'marts')}/fct_orders", "build").read()
+
+
+def _stored(spark: SparkSession, location: str, name: str) -> DataFrame:
+    df = getattr(ShopModels(spark, location), name)
+    return write_mart(name, df, f"{new_workspace(spark, 'marts')}/{name}", "build").read()
 
 
 def fct_order_items(spark: SparkSession, location: str) -> DataFrame:
     """The order-line fact with current product cost and margin."""
-    return ShopModels(spark, location).fct_order_items
+    return _stored(spark, location, "fct_order_items")
 
 
 def customer_order_metrics(spark: SparkSession, location: str) -> DataFrame:
@@ -72,12 +79,12 @@ def customer_order_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, location: str) -> DataFrame:
     """The customer dimension with value segments."""
-    return ShopModels(spark, location).dim_customers
+    return _stored(spark, location, "dim_customers")
 
 
 def dim_products(spark: SparkSession, location: str) -> DataFrame:
     """The product dimension."""
-    return ShopModels(spark, location).dim_products
+    return _stored(spark, location, "dim_products")
 
 
 def daily_revenue(spark: SparkSession, location: str) -> DataFrame:

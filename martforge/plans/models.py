@@ -2,8 +2,9 @@
 
 ``ShopModels`` builds each relation lazily and once, so a job that needs both
 the order fact and the customer dimension composes them into one Catalyst
-plan, where a shared sub-plan can reuse its exchange.  Nothing here runs a
-Spark job; callers decide what to compute or write.
+plan, where a shared sub-plan can reuse its exchange.  Callers decide what to
+compute or write; only models cut to a date run a small job, which finds the
+window's range of order ids.
 """
 
 from __future__ import annotations
@@ -84,9 +85,22 @@ class ShopModels:
             order_ids.select("order_id"),
         )
 
+    def use_stored(self, name: str, df: DataFrame) -> None:
+        """Take mart ``name`` from a stored table from now on, instead of computing it."""
+        self.__dict__[name.replace("fct_daily_revenue", "daily_revenue")] = df
+
+    @cached_property
+    def _window_ids(self) -> tuple[int, int]:
+        """Lowest and highest id of the window's orders; two numbers from a scan of the orders alone."""
+        first, last = self.stg_orders.agg(F.min("order_id"), F.max("order_id")).first()
+        return (0, -1) if first is None else (first, last)
+
     def _of_window(self, df: DataFrame) -> DataFrame:
         if self.orders_dated_from is None and self.order_ids is None:
             return df
+        if self.orders_dated_from is not None:
+            # Ids rise with time, so this range lets the scan skip the row groups of older orders.
+            df = df.where(F.col("order_id").between(*self._window_ids))
         return df.join(self.stg_orders.select("order_id"), "order_id", "left_semi")
 
     def raw(self, name: str) -> DataFrame:

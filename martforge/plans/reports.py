@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.operators import reports
+from martforge.operators.staging import stg_orders
 from martforge.plans.models import ShopModels
 from martforge.plans.shop_sql import over_models
+from martforge.schemas import RAW_TABLES
 
 DEFAULT_AS_OF_DATE = dt.date(2026, 1, 3)
 
@@ -301,3 +304,98 @@ where most_recent_order_date is not null and date '2026-01-03' - most_recent_ord
 group by 1, 2
 """
 )
+
+
+def category_refund_rate_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Refund rate per product category and order month, to find categories with quality problems."""
+    m = ShopModels(spark, location)
+    return reports.category_refund_rate_monthly(m.fct_orders, m.stg_order_items, m.stg_products)
+
+
+CATEGORY_REFUND_RATE_MONTHLY_SQL = over_models(
+    """
+, c as (
+  select order_id, product_category, sum(line_amount) as amount
+  from stg_order_items join stg_products using (product_id) group by 1, 2
+), s as (
+  select *, sum(amount) over (partition by order_id) as total from c
+)
+select date_trunc('month', order_date)::date as order_month, product_category,
+       sum(paid_amount::double * (amount::double / total::double)) as paid_amount,
+       sum(refunded_amount::double * (amount::double / total::double)) as refunded_amount,
+       sum(refunded_amount::double * (amount::double / total::double))
+         / nullif(sum(paid_amount::double * (amount::double / total::double)), 0) as refund_rate
+from s join fct_orders using (order_id)
+where total > 0 and order_status <> 'cancelled'
+group by 1, 2
+"""
+)
+
+
+def load_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Days on which a raw table received unusually few or many rows."""
+    m = ShopModels(spark, location)
+    return reports.load_volume_anomalies({t: m.raw(t).select("_loaded_at") for t in RAW_TABLES})
+
+
+def _load_volume_sql() -> str:
+    days = " union all ".join(
+        f"select '{t}' as table_name, _loaded_at::date as load_date, count(*)::bigint as n from {t} group by 2" for t in RAW_TABLES
+    )
+    return f"""
+with n as ({days}),
+b as (select table_name, unnest(generate_series(min(load_date), max(load_date), interval 1 day))::date as load_date
+      from n group by 1),
+c as (select table_name, load_date, coalesce(n, 0) as row_count from b left join n using (table_name, load_date)),
+a as (select *, avg(row_count) over (partition by table_name order by load_date rows between 7 preceding and 1 preceding)
+        as trailing_average from c)
+select table_name, load_date, row_count, trailing_average,
+       case when row_count < trailing_average / 2 then 'low' when row_count > trailing_average * 2 then 'high'
+            else 'normal' end as status
+from a
+"""
+
+
+LOAD_VOLUME_ANOMALIES_SQL = _load_volume_sql()
+
+
+def order_status_transitions(spark: SparkSession, location: str) -> DataFrame:
+    """Orders per pair of statuses between consecutive extracts of the order table."""
+    raw = ShopModels(spark, location).raw("shop_orders_extracts")
+    staged = stg_orders(raw.withColumn("_loaded_at", F.col("extracted_at")))
+    return reports.order_status_transitions(staged.withColumnRenamed("_loaded_at", "extracted_at"))
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+with s as (
+  select extracted_at, order_id, lower(trim(status, ' ')) as st, updated_at
+  from shop_orders_extracts where order_date >= date '2024-01-01'
+), l as (
+  select extracted_at, lag(extracted_at) over (order by extracted_at) as before from (select distinct extracted_at from s)
+)
+select b.extracted_at, a.st as from_status, b.st as to_status, count(*)::bigint as order_count,
+       avg(date_diff('microsecond', a.updated_at,
+           case when a.st is not distinct from b.st then b.extracted_at else b.updated_at end) / 3.6e9) as average_hours
+from s b join l using (extracted_at) join s a on a.extracted_at = l.before and a.order_id = b.order_id
+group by 1, 2, 3
+"""
+
+
+def products_bought_together(spark: SparkSession, location: str, min_orders: int = 10) -> DataFrame:
+    """Pairs of products often bought in one order, for recommendations and bundles."""
+    m = ShopModels(spark, location)
+    return reports.products_bought_together(m.stg_order_items, m.stg_orders, m.stg_products, min_orders)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = over_models(
+    """
+, b as (select distinct order_id, product_id from fct_order_items where order_status <> 'cancelled'),
+s as (select product_id, count(*) as n from b group by 1)
+select x.product_id as product_id_a, y.product_id as product_id_b, count(*)::bigint as order_count,
+       any_value(sx.n)::bigint as order_count_a, any_value(sy.n)::bigint as order_count_b,
+       count(*)::double * (select count(distinct order_id) from b) / (any_value(sx.n) * any_value(sy.n)) as lift
+from b x join b y on x.order_id = y.order_id and x.product_id < y.product_id
+join s sx on sx.product_id = x.product_id join s sy on sy.product_id = y.product_id
+group by 1, 2 having count(*) >= 10
+"""
+)

@@ -8,7 +8,7 @@ are published in one commit.  Nothing is dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -16,6 +16,8 @@ from martforge.operators.quality import union_all
 from martforge.sources.tables import StoredTable
 
 REASON = "_reject_reason"
+# On rejected rows: the table they were meant for, and the row as it came.
+TABLE_NAME, RAW_ROW = "_table_name", "_raw_row"
 LOADED, REJECTED = "loaded", "rejected"
 
 
@@ -37,11 +39,14 @@ def _problems(schema: StructType, required: set[str], max_lengths: dict[str, int
 def with_reject_reason(
     raw: DataFrame, schema: StructType, required: set[str], max_lengths: dict[str, int] | None = None
 ) -> DataFrame:
-    """Rows cast to ``schema`` plus the reasons a row breaks it (NULL when it fits)."""
+    """Rows cast to ``schema``, plus the reasons a row breaks it and its original values (NULL when it fits)."""
     faults = _problems(schema, required, max_lengths or {})
     reason = F.concat_ws("; ", F.filter(F.array(*faults), lambda x: x.isNotNull()))
     typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    return raw.select(*typed, F.when(reason != "", reason).alias(REASON))
+    rejected = reason != ""
+    return raw.select(
+        *typed, F.when(rejected, reason).alias(REASON), F.when(rejected, F.to_json(F.struct(*raw.columns))).alias(RAW_ROW)
+    )
 
 
 def load_raw(
@@ -51,13 +56,17 @@ def load_raw(
     label: str,
     required: set[str],
     max_lengths: dict[str, int] | None = None,
-) -> None:
+) -> int:
     """Replace the typed table at ``target`` with the rows of ``raw`` that fit ``schema``.
 
-    Rows that break it are kept in the quarantine segment with their reason.
-    One pass writes both; the commit publishes both.
+    Rows that break it are kept in the quarantine segment with their table,
+    reason and original values.  One pass writes both; the commit publishes
+    both.  Returns how many rows that pass has read from the source.
     """
-    flagged = with_reject_reason(raw, schema, required, max_lengths)
+    seen = Observation()
+    counted = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
+    table_name = F.when(F.col(REASON).isNotNull(), F.lit(target.root.rpartition("/")[2]))
+    flagged = with_reject_reason(counted, schema, required, max_lengths).withColumn(TABLE_NAME, table_name)
     split = StoredTable(
         target.spark,
         target.root,
@@ -65,6 +74,7 @@ def load_raw(
         layout="as_is",
     )
     split.replace_all(flagged, label, comment=f"typed load; rejected rows are in the {REJECTED!r} segment")
+    return seen.get["rows"]
 
 
 def loaded_rows(target: StoredTable, schema: StructType) -> DataFrame:
@@ -73,19 +83,19 @@ def loaded_rows(target: StoredTable, schema: StructType) -> DataFrame:
 
 
 def quarantined_rows(target: StoredTable) -> DataFrame:
-    """Rows of the last load that broke the schema, with ``_reject_reason``."""
+    """Rows of the last load that broke the schema, with their table, reason and original values."""
     return target.read(periods=[REJECTED])
 
 
-def load_counts(spark: SparkSession, targets: dict[str, StoredTable]) -> DataFrame:
-    """Per loaded table: rows read, loaded and rejected, from the stored segments."""
+def load_counts(targets: dict[str, StoredTable], rows_read: dict[str, int]) -> DataFrame:
+    """Per loaded table: rows read from the source, and rows found in the stored segments."""
     frames = []
     for name, table in targets.items():
         snap = table.snapshot()
         frames.append(
             table.read(snapshot=snap)
             .agg(
-                F.count(F.lit(1)).alias("rows_read"),
+                F.lit(rows_read[name]).cast("long").alias("rows_read"),
                 F.count(F.when(F.col(REASON).isNull(), F.lit(1))).alias("rows_loaded"),
                 F.count(F.when(F.col(REASON).isNotNull(), F.lit(1))).alias("rows_rejected"),
             )

@@ -13,6 +13,7 @@ TABLES = (
     "shop_customers",
     "customer_extracts",
     "shop_orders",
+    "shop_orders_extracts",
     "shop_order_items",
     "shop_payments",
     "shop_products",

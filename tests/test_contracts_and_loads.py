@@ -71,11 +71,11 @@ def test_raw_load_quarantines_bad_rows(spark):
     raw = spark.createDataFrame(rows + [rows[4]], RAW_SCHEMAS["shop_customers"])
     schema = RAW_SCHEMAS["shop_customers"]
     target = StoredTable(spark, new_workspace(spark, "load"))
-    load_raw(raw, schema, target, "load", {f.name for f in schema.fields}, {"country_code": 2})
+    read = load_raw(raw, schema, target, "load", {f.name for f in schema.fields}, {"country_code": 2})
     assert sorted(r.customer_id for r in loaded_rows(target, schema).collect()) == [14, 15, 15]
     reasons = {r.customer_id: r._reject_reason for r in quarantined_rows(target).collect()}
     assert reasons == {11: "country_code: longer than 2", 12: "country_code: longer than 2", 13: "email: missing"}
-    counts = load_counts(spark, {"shop_customers": target}).first()
+    counts = load_counts({"shop_customers": target}, {"shop_customers": read}).first()
     assert (counts.rows_read, counts.rows_loaded, counts.rows_rejected) == (6, 3, 3)
 
 
@@ -86,7 +86,11 @@ def test_raw_load_flags_values_of_the_wrong_type(spark):
     target = StoredTable(spark, new_workspace(spark, "load"))
     load_raw(raw, sub, target, "load", {"customer_id"})
     assert [r.customer_id for r in loaded_rows(target, sub).collect()] == [12]
-    assert [r._reject_reason for r in quarantined_rows(target).collect()] == ["customer_id: not a bigint"]
+    (row,) = quarantined_rows(target).collect()
+    assert (row._reject_reason, row._table_name) == ("customer_id: not a bigint", target.root.rpartition("/")[2])
+    assert row._raw_row == '{"customer_id":"twelve","first_name":"y"}'
+    load_raw(raw.limit(0), sub, target, "reload", {"customer_id"})
+    assert loaded_rows(target, sub).isEmpty()
 
 
 def test_seed_load_and_its_failures(spark):

@@ -38,8 +38,15 @@ def test_load_cut_reaches_the_scan(spark, small):
     assert plan.count("LessThan(_loaded_at,2025-01-01T00:00") >= 3
 
 
+def test_an_incremental_window_skips_older_lines(spark, small):
+    import datetime as dt
+
+    plan = _plan(ShopModels(spark, small).orders_from(dt.date(2025, 12, 1)).stg_order_items)
+    assert "GreaterThanOrEqual(order_id," in plan and "LessThanOrEqual(order_id," in plan
+
+
 def test_order_fact_reads_only_needed_columns(spark, small):
-    plan = _plan(marts.fct_orders(spark, small))
+    plan = _plan(ShopModels(spark, small).fct_orders)
     assert "ReadSchema: struct<order_id:bigint,quantity:bigint,unit_price_cents:bigint>" in plan
     assert "_loaded_at" not in plan.split("shop_order_items")[1].split("ReadSchema")[1].split("\n")[0]
 

@@ -25,6 +25,9 @@ REPORTS = [
     "stale_open_orders",
     "late_loaded_orders",
     "lapsed_customers_by_segment",
+    "load_volume_anomalies",
+    "order_status_transitions",
+    "products_bought_together",
 ]
 
 
@@ -70,3 +73,14 @@ from w group by 1
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     sql = getattr(reports, f"{name.upper()}_SQL")
     assert_same_rows(getattr(reports, name)(spark, odd), sql, odd)
+
+
+def test_category_refund_rate_matches_sql(spark, small):
+    from tests.compare import run_duckdb
+
+    def known(values):
+        return tuple(-1.0 if v is None else v for v in values)
+
+    got = {r[:2]: known(r[2:]) for r in reports.category_refund_rate_monthly(spark, small).collect()}
+    _, rows = run_duckdb(reports.CATEGORY_REFUND_RATE_MONTHLY_SQL, small)
+    assert got == {tuple(r[:2]): pytest.approx(known(r[2:]), rel=1e-9, abs=1e-9) for r in rows}

@@ -236,6 +236,17 @@ def test_cohort_and_country_reports_on_sample(spark):
     assert countries == {"VN": 3, "SG": 1, "TH": 1}
 
 
+def test_refunds_are_split_over_the_categories_of_an_order(spark):
+    m = models(spark)
+    got = {r[:2]: r[2:] for r in
+           reports.category_refund_rate_monthly(m.fct_orders, m.stg_order_items, m.stg_products).collect()}
+    may, june = dt.date(2025, 5, 1), dt.date(2025, 6, 1)
+    assert got[may, "lighting"] == (39.9, 0.0, 0.0)
+    assert got[june, "lighting"] == (77.8, 12.8, 12.8 / 77.8)
+    # Order 203 has lines of two categories; order 204 is not paid, and the cancelled one does not count.
+    assert [round(got[june, c][0], 2) for c in ("kitchen", "paper")] == [37.8, 31.5]
+
+
 def test_lookback_keeps_three_days_back_and_drops_four(spark):
     from martforge.operators.incremental import lookback_slice, lookback_start
 
