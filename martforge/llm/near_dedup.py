@@ -10,9 +10,9 @@ are compared on their full sets, so every link is exact.
 
 Groups of copies can be very large, and the pairs within them would grow with
 the square.  Documents with equal sets are therefore one representative, and a
-bucket is first compared with a single leader.  Once those links have merged
-the bucket into components, only pairs between different components are left;
-all of them are tried, so that no component misses a link.
+bucket is first compared with single leaders.  Once those links have merged it
+into components, only pairs between different components are left; all of them
+are tried, in blocks, so that no component misses a link.
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ BAND_ROWS = 5
 BATCH = 20
 # Probability of missing a pair at the threshold, by the bands and by the verification.
 MISS = 1e-4
+# Rounds in which the members of a bucket are compared with one leader, before all remaining pairs are.
+LEADER_ROUNDS = 3
+
+# For what the leaders leave open: positions per band, documents per block, and positions compared step by step.
+SHORT_BAND, BLOCK, FINE_STEPS = 3, 512, (60, 240, 960)
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, signature binary"
 
@@ -58,10 +63,25 @@ def least_matches(compared: int, threshold: float, miss: float) -> int:
     return compared
 
 
+def _seeds(positions: int, first: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that make each signature position a hash function of its own."""
+    numbers = np.arange(first, first + positions, dtype=np.uint64)
+    return mixed(numbers), mixed(numbers + np.uint64(1 << 32)) | np.uint64(1)
+
+
+def min_hashes(hashes: np.ndarray, starts: np.ndarray, seeds: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Signature of each set: the smallest value of every hash function, as 32-bit numbers; zeros for an empty set."""
+    signs = np.zeros((len(starts) - 1, len(seeds[0])), "<u4")
+    full = np.flatnonzero(np.diff(starts))
+    if len(full):
+        for k, (seed, factor) in enumerate(zip(*seeds, strict=True)):
+            signs[full, k] = np.minimum.reduceat((hashes ^ seed) * factor, starts[:-1][full]) >> np.uint64(32)
+    return signs
+
+
 def signatures(docs: DataFrame, words: int, positions: int) -> DataFrame:
     """Number of shingles, a key of the whole set and the MinHash signature of every document."""
-    seeds = mixed(np.arange(1, positions + 1, dtype=np.uint64))
-    factors = mixed(np.arange(1001, positions + 1001, dtype=np.uint64)) | np.uint64(1)
+    seeds = _seeds(positions)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -69,14 +89,12 @@ def signatures(docs: DataFrame, words: int, positions: int) -> DataFrame:
                 hashes, starts = shingle_sets(texts, words)
                 sizes = np.diff(starts)
                 full = np.flatnonzero(sizes)
-                signs = np.zeros((len(texts), positions), "<u4")
+                signs = min_hashes(hashes, starts, seeds)
                 keys = np.zeros((len(texts), 2), "<u8")
                 if len(full):
                     at = starts[:-1][full]
                     keys[full, 0] = np.add.reduceat(hashes, at)
                     keys[full, 1] = np.add.reduceat(mixed(hashes + np.uint64(1)), at)
-                    for k in range(positions):
-                        signs[full, k] = np.minimum.reduceat((hashes ^ seeds[k]) * factors[k], at) >> np.uint64(32)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].slice(first, len(texts)), pa.array(sizes, pa.int64()),
                      pa.array([k.tobytes() for k in keys], pa.binary()), pa.array([s.tobytes() for s in signs], pa.binary())],
@@ -110,8 +128,8 @@ def _likely(pairs: DataFrame, signs: DataFrame, threshold: float, positions: int
     )
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Pairs whose full shingle sets reach the threshold."""
+def _linked(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Pairs whose full shingle sets reach the threshold; ``texts`` has the texts of all candidates."""
     hundredths = round(100 * threshold)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +145,6 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) ->
                 done += len(run)
             yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id"), "candidate-texts")
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -146,6 +162,97 @@ def _even_steps(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
             run = []
 
 
+def _pairs_across(members: DataFrame, texts: DataFrame, words: int, threshold: float, miss: float) -> DataFrame:
+    """Likely pairs among documents (``doc_id``, ``part``, ``signature``) that lie in different components.
+
+    These documents resemble each other, but mostly less than the threshold, so
+    they get signatures long enough to tell.  Documents that agree in a short
+    band meet in blocks of bounded size, and a block of a large band meets all
+    others of it; only the surviving pairs leave a task.
+    """
+    bands = ceil(log(miss) / log(1 - threshold**SHORT_BAND))
+    steps = [(n, least_matches(n, threshold, miss / len(FINE_STEPS))) for n in FINE_STEPS]
+    seeds = _seeds(FINE_STEPS[-1], 5000)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            for first, run in in_steps(part["text"].to_pylist()):
+                hashes, starts = shingle_sets(run, words)
+                signs = min_hashes(hashes, starts, seeds).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].slice(first, len(run)), pa.array([s.tobytes() for s in signs], pa.binary())], ["doc_id", "fine"]
+                )
+
+    width = 4 * SHORT_BAND
+    keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda i: F.xxhash64(F.lit("short"), i, F.col("signature").substr(i * width + 1, F.lit(width))),
+    )
+    members = members.withColumn("keys", keys)
+    keyed = members.select("doc_id", "part", F.posexplode("keys").alias("band", "key"))
+    sizes = (
+        keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("part") < F.max("part")).alias("open")).where("open")
+        .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    fine = texts.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "text").mapInArrow(
+        sign, "doc_id long, fine binary"
+    )
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    cells = (
+        keyed.join(sizes, "key").withColumn("own", own)
+        .select("key", "band", "doc_id", "part", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select(
+            F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+            "band", "doc_id", "part", F.when(F.col("own") != F.col("other"), F.col("own")).otherwise(-1).alias("own"),
+        )
+    )
+    signed = stored(fine.join(members.select("doc_id", "keys"), "doc_id"), "fine-signatures")
+    cells = stored(cells.join(signed, "doc_id"), "blocks")
+    bins = max(64, cells.count() // (4 * BLOCK))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        order = np.argsort(rows["cell"].to_numpy(), kind="stable")
+        cell, ids, part, own, band = (rows[c].to_numpy()[order] for c in ("cell", "doc_id", "part", "own", "band"))
+        keys = np.array(rows["keys"].to_pylist()).reshape(len(order), -1)[order]
+        signs = np.frombuffer(b"".join(rows["fine"].to_pylist()), np.uint8).reshape(len(order), -1)[order]
+        edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1), len(cell)]
+        found = [np.empty((2, 0), np.int64)]
+        for start, end in zip(edges, edges[1:], strict=False):
+            # Where two blocks meet, the pairs within each have a cell of their own.
+            part_, own_ = part[start:end], own[start:end]
+            meet = (part_[:, None] != part_) & ((own_[:, None] != own_) | (own_ == -1))
+            one, two = np.nonzero(np.triu(meet, 1))
+            one, two, matches, done = one + start, two + start, 0, 0
+            for upto, least in steps:
+                matches = matches + _equal(signs, one, two, done, upto)
+                going, done = matches >= least, upto
+                one, two, matches = one[going], two[going], matches[going]
+            # A pair that agrees in several bands is reported from the first of them.
+            first = (keys[one] == keys[two]).argmax(axis=1) == band[one]
+            found.append(np.sort(np.stack([ids[one[first]], ids[two[first]]]), axis=0))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return cells.groupBy(F.pmod("cell", F.lit(bins)).alias("bin")).applyInArrow(compare, "a long, b long").distinct()
+
+
+def _equal(signs: np.ndarray, one: np.ndarray, two: np.ndarray, start: int, end: int) -> np.ndarray:
+    """Equal positions of many pairs of signatures, some thousand pairs at a time."""
+    parts = [np.empty(0, np.int64)]
+    for i in range(0, len(one), 20_000):
+        parts.append((signs[one[i : i + 20_000], start:end] == signs[two[i : i + 20_000], start:end]).sum(axis=1))
+    return np.concatenate(parts)
+
+
+def _placed(members: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """Members of buckets with the component they are in so far."""
+    if parts is None:
+        return members.withColumn("part", F.col("doc_id"))
+    return members.join(parts, F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, miss: float = MISS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -167,37 +274,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
         lambda i: F.xxhash64(i, F.col("signature").substr(i * width + 1, F.lit(width))),
     )
     banded = signs.select("doc_id", F.explode(band_keys).alias("bucket"))
-    leaders = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(banded.join(leaders, "bucket"), "buckets")
-
-    # One comparison per document first: with the leader it most resembles.
-    led = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    best = (
-        _likely(led, signs, threshold, positions, miss)
-        .groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    )
-    links = stored(_linked(stored(best, "pairs"), docs, words, threshold), "links")
-    parts = connected_components(links)
-
-    # Then every pair of a bucket that still lies in different components.
-    placed = members.join(parts, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")
-    )
-    placed = stored(placed, "placed")
-    sizes = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    largest = (
-        sizes.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
-        .where("parts > 1").select("bucket", F.col("top.part").alias("main"))
-    )
-    split = stored(placed.join(largest, "bucket"), "split-buckets")
-    apart = split.where("part <> main").select("bucket", F.col("doc_id").alias("a"), F.col("part").alias("part_a"))
-    across = (
-        apart.join(split.select("bucket", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), "main"), "bucket")
-        .where("part_a <> part_b AND (part_b = main OR a < b)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-    likely = stored(_likely(across, signs, threshold, positions, miss).select("a", "b"), "pairs")
-    parts = connected_components(links.union(_linked(likely, docs, words, threshold)))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = stored(banded.join(shared, "bucket"), "buckets")
+    # The texts of all candidates are fetched once, by a join that moves them at every size alike.
+    candidates = members.select("doc_id").distinct().hint("merge")
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id"), "candidate-texts")
+
+    links = parts = None
+    for turn in range(LEADER_ROUNDS):
+        placed = _placed(members, parts)
+        # Every bucket has its own leader, so a document meets several of its group in one round.
+        order = F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id") if turn else F.lit(0), "doc_id", "part")
+        leaders = (
+            placed.groupBy("bucket").agg(F.min(order).alias("lead"), (F.min("part") < F.max("part")).alias("open"))
+            .where("open").select("bucket", F.col("lead.doc_id").alias("b"), F.col("lead.part").alias("part_b"))
+        )
+        led = placed.join(leaders, "bucket").where("part <> part_b").select(F.col("doc_id").alias("a"), "b").distinct()
+        best = (
+            _likely(led, signs, threshold, positions, miss)
+            .groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+        )
+        new = stored(_linked(best, texts, words, threshold), "links")
+        links = new if links is None else links.union(new)
+        parts = connected_components(links)
+
+    # Then all pairs of documents that share a bucket with another component.
+    placed = stored(_placed(members, parts), "placed")
+    open_ = placed.groupBy("bucket").agg((F.min("part") < F.max("part")).alias("open")).where("open").select("bucket")
+    apart = placed.join(open_, "bucket").select("doc_id", "part").distinct()
+    apart = stored(apart.join(signs.select("doc_id", "signature"), "doc_id"), "documents-apart")
+    likely = stored(_pairs_across(apart, texts, words, threshold, miss), "pairs")
+    parts = connected_components(links.union(_linked(likely, texts, words, threshold)))
 
     # Back from representatives to all documents; copies of one set share its component.
     keyed = signs.join(parts, F.col("doc_id") == F.col("node"), "left").select(
