@@ -152,7 +152,6 @@ def test_a_customer_with_a_third_of_all_orders_is_split_across_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "16",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
     saved = {k: spark.conf.get(k, None) for k in settings}
     try:
