@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,9 @@ LENGTH = 200
 GRAM = 16
 # Bytes taken apart at a time; longer texts are cut into overlapping blocks.
 STEP = 2_000_000
-# Segments that one task sorts together, and different segments of a name beyond which its windows are grouped by hash.
-BIN_SEGMENTS, MOST_SEGMENTS = 1024, 512
+# Segments that one task sorts together on average, and different segments of one name beyond which its windows are
+# grouped by hash instead: some 5 MB of text, which take about 300 MB to sort.
+BIN_SEGMENTS, MOST_SEGMENTS = 1024, 16_384
 BASE = 0xD6E8FEB86659FD93
 
 SEGMENT_SCHEMA = "row long, start long, windows int, name long, content long"
@@ -118,12 +120,15 @@ def cut_segments(blocks: list[tuple[int, int, bytes]], length: int) -> dict[str,
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of every suffix by its first ``length`` bytes; equal ones share a rank. Built by prefix doubling."""
+    """Rank of every suffix by its first ``length`` bytes; equal ones share a rank.
+
+    Built by prefix doubling: ranks by short beginnings make up the keys for longer ones.
+    """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     keys = np.ndarray((len(data),), ">u8", padded.tobytes(), strides=(1,)).astype(np.uint64)
     if length < 8:
         keys >>= np.uint64(8 * (8 - length))
-    done = min(8, length)
+    done, bits = min(8, length), len(data).bit_length()
     while True:
         order = np.argsort(keys)
         ordered = keys[order]
@@ -131,10 +136,17 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
         ranks[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]])).astype(np.uint64)
         if done >= length:
             return ranks
-        step = min(done, length - done)
-        following = np.zeros(len(data), np.uint64)
-        following[: len(data) - step] = ranks[step:]
-        keys, done = (ranks << np.uint64(32)) | following, done + step
+        # As many ranks as fit into 64 bits, each of the text after the one before it.
+        keys, reach = ranks, done
+        for _ in range(64 // bits - 1):
+            step = min(reach, length - done)
+            following = np.zeros(len(data), np.uint64)
+            following[: max(0, len(data) - step)] = ranks[step:]
+            keys = (keys << np.uint64(bits)) | following
+            reach = step + done
+            if reach >= length:
+                break
+        done = reach
 
 
 def _as_spans(flags: np.ndarray) -> list[dict[str, int]]:
@@ -230,35 +242,47 @@ def _first_copies(length: int):
         unpack = zstandard.ZstdDecompressor().decompress
         names = ["name", "content", "copies", "row", "start", "windows", "busy"]
         for part in batches:
-            for i in range(part.num_rows):
-                text, wanted = unpack(part["packed"][i].as_py()), part["wanted"][i].values
-                columns = [wanted.field(n) for n in names]
-                ends = zip(columns[4].to_pylist(), columns[5].to_pylist(), strict=True)
-                data = [text[a : a + n + length - 1] for a, n in ends]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary())], [*names, "data"])
+            segments = part["wanted"].flatten()
+            columns = dict(zip(names, segments.flatten(), strict=True))
+            owners = np.repeat(np.arange(part.num_rows), pc.list_value_length(part["wanted"]).to_numpy())
+            data, text, last = [], b"", -1
+            for owner, at, n in zip(owners.tolist(), columns["start"].to_pylist(), columns["windows"].to_pylist(), strict=True):
+                if owner != last:
+                    text, last = unpack(part["packed"][owner].as_py()), owner
+                data.append(text[at : at + n + length - 1])
+            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(data, pa.binary())], [*names, "data"])
 
     return take
 
 
+def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges that overlap or touch joined to one."""
+    if not len(starts):
+        return []
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.concatenate([[True], starts[1:] > ends[:-1]])
+    return list(zip(starts[new].tolist(), ends[np.append(new[1:], True)].tolist(), strict=True))
+
+
 def _cut_out(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every text without the bytes under its repeated windows."""
         unpack = zstandard.ZstdDecompressor().decompress
         for part in batches:
-            for i in range(part.num_rows):
-                text, spans = unpack(part["packed"][i].as_py()), part["spans"][i].as_py() or []
-                merged: list[list[int]] = []
-                for a, b in sorted((s["a"], s["b"] + length - 1) for s in spans):
-                    if merged and a <= merged[-1][1]:
-                        merged[-1][1] = max(b, merged[-1][1])
-                    else:
-                        merged.append([a, b])
-                edges = [0, *(x for span in merged for x in span), len(text)]
-                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                yield pa.RecordBatch.from_pylist(
-                    [{"doc_id": part["doc_id"][i].as_py(), "n_bytes": len(text), "kept": kept,
-                      "removed": [{"a": a, "b": b} for a, b in merged]}], CLEANED
-                )
+            flat = part["spans"].flatten().flatten()
+            starts, ends = flat[0].to_numpy(), flat[1].to_numpy() + length - 1
+            upto = np.cumsum(pc.list_value_length(part["spans"]).fill_null(0).to_numpy()).tolist()
+            sizes, kept, removed = [], [], []
+            for packed, first, last in zip(part["packed"].to_pylist(), [0, *upto], upto, strict=False):
+                text = unpack(packed)
+                spans = _merged(starts[first:last], ends[first:last])
+                edges = [0, *(x for span in spans for x in span), len(text)]
+                sizes.append(len(text))
+                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                removed.append([{"a": a, "b": b} for a, b in spans])
+            columns = zip((sizes, kept, removed), CLEANED.types[1:], strict=True)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(c, t) for c, t in columns)], schema=CLEANED)
 
     return cut
 
