@@ -21,6 +21,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +64,9 @@ def train_dictionary(docs: DataFrame, vocabulary: str) -> bytes:
             texts = part["text"].to_pylist()
             yield pa.RecordBatch.from_pydict({"ids": [encode(t or "")[:SAMPLE_IDS].tobytes() for t in texts]})
 
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    order = F.xxhash64("doc_id")
+    last = docs.select(order.alias("h")).orderBy("h").limit(SAMPLE_DOCUMENTS).agg(F.max("h")).first()[0]
+    chosen = docs.where(order <= F.lit(last)).limit(SAMPLE_DOCUMENTS)
     samples = [bytes(row.ids) for row in chosen.select("text").mapInArrow(encoded, "ids binary").collect() if row.ids]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=SEGMENT_BYTES, d=SCORED_BYTES).as_bytes()
@@ -100,7 +104,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
                 tokens = sum(map(len, ids))
                 row = {
                     "part": TaskContext.get().partitionId(), "start": start, "tokens": tokens, "hash": digest,
-                    "first_id": here[0], "last_id": here[-1], "doc_ids": here,
+                    "first_id": next((i for i in here if i is not None), None), "last_id": here[-1], "doc_ids": here,
                     "sizes": list(map(len, frames)), "counts": list(map(len, ids)), "frames": b"".join(frames),
                 }
                 yield pa.RecordBatch.from_pylist([row], BLOCK_ARROW)
@@ -134,8 +138,8 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     before = F.sum("part_tokens").over(W.orderBy("part")) - F.col("part_tokens")
     wanted = None if doc_ids is None else set(doc_ids)
     if wanted is not None:
-        within = [F.lit(i).between(F.col("first_id"), F.col("last_id")) for i in wanted]
-        blocks = blocks.where(within[0] if len(within) == 1 else F.greatest(*within)) if within else blocks.limit(0)
+        ranges = (F.lit(i).between(F.col("first_id"), F.col("last_id")) for i in sorted(wanted))
+        blocks = blocks.where(reduce(or_, ranges, F.lit(False)))
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor(dict_data=_dictionary(content)).decompress
