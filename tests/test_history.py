@@ -91,3 +91,19 @@ def test_rerun_changes_nothing(spark, tiny):
 def test_history_invariants(spark, tiny):
     checks = history_runs.history_checks(history_runs.customer_history_from_extracts(spark, tiny)).collect()
     assert len(checks) == 5 and all(r.failures == 0 for r in checks)
+
+
+def test_different_rows_with_one_key_fail_the_run(spark):
+    from martforge.operators.history import empty_history, snapshot_rows
+
+    now = dt.datetime(2025, 6, 1)
+    one, other = (1, "VN", now), (1, "SG", now)
+    columns = "customer_id bigint, country_code string, updated_at timestamp_ntz"
+
+    def run(rows):
+        source = spark.createDataFrame(rows, columns)
+        return snapshot_rows(empty_history(source), None, source, "customer_id", "updated_at", now).collect()
+
+    assert [r.country_code for r in run([one, one])] == ["VN"]
+    with pytest.raises(Exception, match="different rows with key 1"):
+        run([one, other])
