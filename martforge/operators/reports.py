@@ -17,8 +17,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions import MONEY, date_literal, month_start, whole_months_between
+from martforge.functions import MONEY, date_literal, divide_half_away, month_start, whole_months_between
 from martforge.operators.marts import not_cancelled
+from martforge.sources.storage import stored
+
 
 def _zero():
     return F.lit(Decimal("0.00"))
@@ -472,14 +474,15 @@ def load_volume_anomalies(loads: dict[str, DataFrame]) -> DataFrame:
     return every.withColumn("trailing_average", F.avg("row_count").over(before)).withColumn("status", status)
 
 
-def order_status_transitions(extracts: DataFrame) -> DataFrame:
+def order_status_transitions(extracts: DataFrame, loads: DataFrame) -> DataFrame:
     """Orders per pair of statuses in consecutive extracts, and the mean hours between.
 
-    ``extracts`` has staged orders with ``extracted_at``.  Only orders present
-    in both of two neighbouring extracts count.  An order that kept its status
+    ``extracts`` has staged orders with ``extracted_at``, and ``loads`` every
+    ``extracted_at`` there was, also of extracts without a staged order.  Only
+    orders present in both of two neighbouring extracts count.  An order that kept its status
     has been in it until the later extract.
     """
-    loads = extracts.select("extracted_at").distinct().withColumn(
+    loads = loads.select("extracted_at").distinct().withColumn(
         "load_before", F.lag("extracted_at").over(Window.orderBy("extracted_at"))
     )
     turn = Window.partitionBy("order_id").orderBy("extracted_at")
@@ -502,15 +505,20 @@ def products_bought_together(items: DataFrame, orders: DataFrame, products: Data
     """Pairs of products that share at least ``min_orders`` orders not cancelled, with their lift.
 
     A product counts once per order.  Pairs are made within one order, whose
-    number of lines does not grow with the shop.
+    number of lines does not grow with the shop, and only of products that are
+    in enough orders themselves.
     """
-    baskets = (
+    baskets = stored(
         items.join(orders.where(not_cancelled()).select("order_id"), "order_id")
-        .join(products.select("product_id"), "product_id").select("order_id", "product_id").distinct()
+        .join(products.select("product_id"), "product_id").select("order_id", "product_id").distinct(),
+        "baskets",
+    )
+    single = stored(
+        baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders), "frequent-products"
     )
-    single = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    one = baskets.select("order_id", F.col("product_id").alias("product_id_a"))
-    two = baskets.select("order_id", F.col("product_id").alias("product_id_b"))
+    frequent = baskets.join(single.select("product_id"), "product_id")
+    one = frequent.select("order_id", F.col("product_id").alias("product_id_a"))
+    two = frequent.select("order_id", F.col("product_id").alias("product_id_b"))
     pairs = (
         one.join(two, "order_id").where("product_id_a < product_id_b")
         .groupBy("product_id_a", "product_id_b").agg(F.count(F.lit(1)).alias("order_count")).where(F.col("order_count") >= min_orders)
@@ -524,3 +532,31 @@ def products_bought_together(items: DataFrame, orders: DataFrame, products: Data
             (F.col("order_count").cast("double") * all_orders / (F.col("order_count_a") * F.col("order_count_b"))).alias("lift"),
         )
     )
+
+
+def revenue_dashboard_monthly(daily: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly revenue with the year so far, the same month a year before, and the month's new customers.
+
+    ``daily`` is daily revenue and ``customers`` the customer dimension.  There
+    is a row for every month with a revenue day; a month without one counts for
+    nothing in the sums and has no figure a year later.  After the first
+    grouping there is one row per month, so the windows are small at any size.
+    """
+    months = daily.groupBy(month_start("revenue_date").alias("revenue_month")).agg(
+        *[F.sum(c).alias(c) for c in ("order_count", "paid_order_count")],
+        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("gross_order_amount", "net_revenue")],
+    )
+    so_far = Window.partitionBy(F.year("revenue_month")).orderBy("revenue_month")
+    # Months are counted from year 0, so the frame finds exactly the month 12 before, or nothing.
+    number = F.year("revenue_month") * 12 + F.month("revenue_month")
+    year_before = Window.orderBy(number).rangeBetween(-12, -12)
+    new = (
+        customers.where("first_order_date IS NOT NULL").groupBy(month_start("first_order_date").alias("revenue_month"))
+        .agg(F.count(F.lit(1)).alias("new_customers"))
+    )
+    return months.select(
+        "*",
+        divide_half_away(F.col("net_revenue"), F.col("paid_order_count"), 6).alias("average_paid_order_value"),
+        F.sum("net_revenue").over(so_far).cast("decimal(38,2)").alias("net_revenue_year_to_date"),
+        F.max("net_revenue").over(year_before).alias("net_revenue_year_before"),
+    ).join(new, "revenue_month", "left").withColumn("new_customers", F.coalesce("new_customers", F.lit(0).cast("long")))

@@ -12,47 +12,55 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions import clean_upper, month_start
+from martforge.functions import clean_upper, month_start, ts_literal
 from martforge.operators import quality as q
 from martforge.operators.history import SCD_ID, VALID_FROM, VALID_TO, empty_history, snapshot_rows
 from martforge.plans.models import ShopModels
 from martforge.schemas import HISTORY_SOURCE_COLUMNS
 from martforge.sources.storage import new_workspace
-from martforge.sources.tables import StoredTable
+from martforge.sources.tables import Snapshot, StoredTable
 
 CURRENT_TABLE_AS_OF = dt.datetime(2026, 1, 2, 0, 0, 0)
 OPEN_SEGMENT = "open"
 GONE_SEGMENT = "gone"
+CLOSED_PREFIX = "closed-"
 HISTORY_COLUMNS = (*HISTORY_SOURCE_COLUMNS, SCD_ID, VALID_FROM, VALID_TO)
 
 
+def closed_segments(snap: Snapshot) -> list[str]:
+    """Names of the segments that hold closed versions."""
+    return sorted(s for s in snap.segments if s.startswith(CLOSED_PREFIX))
+
+
 def snapshot_run(
     table: StoredTable,
     source: DataFrame,
     as_of: dt.datetime,
     label: str,
     invalidate_hard_deletes: bool = True,
+    columns: tuple[str, ...] = HISTORY_SOURCE_COLUMNS,
 ) -> None:
     """Apply one snapshot of ``source`` to the stored history and commit it.
 
-    The history keeps three kinds of segment: ``open`` (the open versions,
+    ``columns`` are those to keep; the first is the key, and ``updated_at``
+    must be among them.  The history keeps three kinds of segment: ``open`` (the open versions,
     rewritten each run), one closed segment per run (written once) and
-    ``gone``, a tombstone per customer with no open version carrying its
-    last close time.  A run reads only ``open`` and ``gone``, never the
+    ``gone``, a tombstone per key with no open version carrying its last
+    close time.  A run reads only ``open`` and ``gone``, never the
     closed versions, and writes all three from one pass over one join.
     """
-    source = source.select(*HISTORY_SOURCE_COLUMNS)
+    source, key = source.select(*columns), columns[0]
     snap = table.snapshot()
     if snap is None:
-        open_rows, gone, closed_count = empty_history(source), None, 0
+        open_rows, gone, last_closed = empty_history(source), None, 0
     else:
         open_rows = table.read(periods=[OPEN_SEGMENT], snapshot=snap)
         gone = table.read(periods=[GONE_SEGMENT], snapshot=snap).select(
-            "customer_id", F.col(VALID_TO).alias("last_close")
+            key, F.col(VALID_TO).alias("last_close")
         )
-        closed_count = sum(1 for s in snap.segments if s.startswith("closed-"))
-    rows = snapshot_rows(open_rows, gone, source, "customer_id", "updated_at", as_of, invalidate_hard_deletes)
-    closed_name = f"closed-{closed_count + 1:06d}"
+        last_closed = max((int(s.removeprefix(CLOSED_PREFIX)) for s in closed_segments(snap)), default=0)
+    rows = snapshot_rows(open_rows, gone, source, key, "updated_at", as_of, invalidate_hard_deletes)
+    closed_name = f"{CLOSED_PREFIX}{last_closed + 1:06d}"
     table.period_of = lambda df: (
         F.when(F.col(SCD_ID).isNull(), F.lit(GONE_SEGMENT))
         .when(F.col(VALID_TO).isNull(), F.lit(OPEN_SEGMENT))
@@ -66,9 +74,8 @@ def history_table(spark: SparkSession, root: str) -> StoredTable:
     return StoredTable(spark, root, layout="as_is")
 
 
-def extract_times(spark: SparkSession, location: str) -> list[dt.datetime]:
+def extract_times(extracts: DataFrame) -> list[dt.datetime]:
     """The distinct extract times, ascending; one short list to the driver."""
-    extracts = ShopModels(spark, location).raw("customer_extracts")
     return [r[0] for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
 
 
@@ -81,22 +88,34 @@ def build_customer_history(
 ) -> StoredTable:
     """Snapshot each extract in time order, then the current customer table."""
     m = ShopModels(spark, location)
-    extracts = m.raw("customer_extracts")
-    for t in extract_times(spark, location):
-        source = extracts.where(F.col("extracted_at") == F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-        snapshot_run(table, source, t, f"snapshot of extract {t:%Y-%m-%dT%H:%M:%S}", invalidate_hard_deletes)
+    return snapshot_extracts(
+        table, m.raw("customer_extracts"), m.raw("shop_customers"), current_as_of, HISTORY_SOURCE_COLUMNS, invalidate_hard_deletes
+    )
+
+
+def snapshot_extracts(
+    table: StoredTable,
+    extracts: DataFrame,
+    current: DataFrame,
+    current_as_of: dt.datetime,
+    columns: tuple[str, ...],
+    invalidate_hard_deletes: bool = True,
+) -> StoredTable:
+    """Snapshot each extract in time order, then the current table; every run is a commit."""
+    for t in extract_times(extracts):
+        source = extracts.where(F.col("extracted_at") == ts_literal(t))
+        snapshot_run(table, source, t, f"snapshot of extract {t:%Y-%m-%dT%H:%M:%S}", invalidate_hard_deletes, columns)
     snapshot_run(
-        table, m.raw("shop_customers"), current_as_of, f"snapshot of current table {current_as_of:%Y-%m-%d}",
-        invalidate_hard_deletes,
+        table, current, current_as_of, f"snapshot of current table {current_as_of:%Y-%m-%d}", invalidate_hard_deletes, columns
     )
     return table
 
 
-def read_history(table: StoredTable) -> DataFrame:
+def read_history(table: StoredTable, columns: tuple[str, ...] = HISTORY_SOURCE_COLUMNS) -> DataFrame:
     """Every version: the open segment and the closed ones, without the tombstones."""
     snap = table.snapshot()
     versions = [s for s in snap.segments if s != GONE_SEGMENT]
-    return table.read(periods=versions, snapshot=snap).select(*HISTORY_COLUMNS)
+    return table.read(periods=versions, snapshot=snap).select(*columns, SCD_ID, VALID_FROM, VALID_TO)
 
 
 def customer_history(spark: SparkSession, location: str, invalidate_hard_deletes: bool = True) -> DataFrame:

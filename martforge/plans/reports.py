@@ -363,7 +363,7 @@ def order_status_transitions(spark: SparkSession, location: str) -> DataFrame:
     """Orders per pair of statuses between consecutive extracts of the order table."""
     raw = ShopModels(spark, location).raw("shop_orders_extracts")
     staged = stg_orders(raw.withColumn("_loaded_at", F.col("extracted_at")))
-    return reports.order_status_transitions(staged.withColumnRenamed("_loaded_at", "extracted_at"))
+    return reports.order_status_transitions(staged.withColumnRenamed("_loaded_at", "extracted_at"), raw)
 
 
 ORDER_STATUS_TRANSITIONS_SQL = """
@@ -371,7 +371,8 @@ with s as (
   select extracted_at, order_id, lower(trim(status, ' ')) as st, updated_at
   from shop_orders_extracts where order_date >= date '2024-01-01'
 ), l as (
-  select extracted_at, lag(extracted_at) over (order by extracted_at) as before from (select distinct extracted_at from s)
+  select extracted_at, lag(extracted_at) over (order by extracted_at) as before
+  from (select distinct extracted_at from shop_orders_extracts)
 )
 select b.extracted_at, a.st as from_status, b.st as to_status, count(*)::bigint as order_count,
        avg(date_diff('microsecond', a.updated_at,
@@ -399,3 +400,30 @@ join s sx on sx.product_id = x.product_id join s sy on sy.product_id = y.product
 group by 1, 2 having count(*) >= 10
 """
 )
+
+
+def revenue_dashboard_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """The feed of the executive revenue dashboard, one row per month."""
+    m = ShopModels(spark, location)
+    return reports.revenue_dashboard_monthly(m.daily_revenue, m.dim_customers)
+
+
+REVENUE_DASHBOARD_MONTHLY_SQL = over_models(
+    """
+, m as (
+  select date_trunc('month', revenue_date)::date as revenue_month, sum(order_count)::bigint as order_count,
+         sum(paid_order_count)::bigint as paid_order_count, sum(gross_order_amount)::decimal(28,2) as gross_order_amount,
+         sum(net_revenue)::decimal(28,2) as net_revenue
+  from daily_revenue group by 1
+)
+select m.*,
+       case when paid_order_count > 0 then
+         (sign(net_revenue) * ((2 * abs((net_revenue * 100)::hugeint) * 10000 + paid_order_count) // (2 * paid_order_count)))::decimal(24,0)
+         * 0.000001 end::decimal(24,6) as average_paid_order_value,
+       (select sum(net_revenue) from m y where year(y.revenue_month) = year(m.revenue_month)
+          and y.revenue_month <= m.revenue_month)::decimal(38,2) as net_revenue_year_to_date,
+       (select net_revenue from m y where y.revenue_month = m.revenue_month - interval 1 year) as net_revenue_year_before,
+       (select count(*) from dim_customers where date_trunc('month', first_order_date) = m.revenue_month)::bigint as new_customers
+from m
+"""
+)

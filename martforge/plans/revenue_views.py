@@ -4,15 +4,15 @@ A materialized view done as a job: orders with any row (the order, a line or
 a payment) loaded since the last refresh are the changed orders; every
 (month, customer) group such an order belonged to before or belongs to now
 is recomputed from all data, groups left empty are removed, and all other
-groups keep their stored rows.  Only the months that hold touched groups are
-rewritten.
+groups keep their stored rows.  Each month is split by a hash of the customer,
+and only the parts that hold touched groups are rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import month_start
@@ -26,8 +26,17 @@ DEFAULT_CUT = dt.datetime(2025, 12, 1, 0, 0, 0)
 GROUP_KEYS = ["revenue_month", "customer_id"]
 
 
-def monthly_revenue_table(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, period_of=month_period("revenue_month"), sort_by=("customer_id",))
+# Parts of a month; more parts leave more of a large month alone, at the price of more files.
+MONTH_PARTS = 8
+
+
+def monthly_revenue_table(spark: SparkSession, root: str, parts: int = MONTH_PARTS) -> StoredTable:
+    """Stored monthly customer revenue, split by month and customer; NULL customers share one part."""
+
+    def part(df: DataFrame) -> Column:
+        return F.concat_ws("-", month_period("revenue_month")(df), F.pmod(F.xxhash64("customer_id"), F.lit(parts)))
+
+    return StoredTable(spark, root, period_of=part, sort_by=("customer_id",))
 
 
 def _groups_of(orders: DataFrame, changed: DataFrame) -> DataFrame:
@@ -45,7 +54,7 @@ def refresh_monthly_revenue(
     ``since`` is the load time from which rows count as changes.  Group keys
     come from the staged orders alone; the order fact is then computed only
     for the orders of touched groups, with their lines and payments cut to
-    those orders before aggregating.  Returns the months rewritten.
+    those orders before aggregating.  Returns the parts rewritten.
     """
     raw = [now.raw("shop_orders"), now.raw("shop_order_items"), now.raw("shop_payments")]
     changed = changed_keys([r.select("order_id", "_loaded_at") for r in raw], "order_id", "_loaded_at", since)
@@ -54,10 +63,10 @@ def refresh_monthly_revenue(
     members = grouped.join(touched, null_safe_match(grouped, touched, GROUP_KEYS), "left_semi").select("order_id")
     recomputed = monthly_customer_revenue(now.for_orders(members).fct_orders, sort=False)
     snap = table.snapshot()
-    months = sorted({str(r[0]) for r in touched.select(month_period("revenue_month")(touched)).distinct().collect()})
-    stored = table.read(periods=[m for m in months if m in snap.segments], snapshot=snap)
+    parts = sorted(r[0] for r in touched.select(table.period_of(touched)).distinct().collect())
+    stored = table.read(periods=[p for p in parts if p in snap.segments], snapshot=snap)
     fresh = refresh_groups(stored, recomputed, touched, GROUP_KEYS)
-    return table.replace_periods(fresh, label, periods=months)
+    return table.replace_periods(fresh, label, periods=parts)
 
 
 def refresh_monthly_revenue_view(spark: SparkSession, location: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
