@@ -18,6 +18,7 @@ are tried, in blocks, so that no component misses a link.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil, comb, log
 
 import numpy as np
@@ -25,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.components import connected_components
 from martforge.llm.shared import stored, table
 from martforge.llm.shingles import mixed, shingle_sets
 from martforge.llm.tokens import in_steps
+from martforge.operators.components import connected_components
 
 BAND_ROWS = 5
 # Signature positions compared before the next look at the posterior.
@@ -162,13 +163,15 @@ def _even_steps(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
             run = []
 
 
-def _pairs_across(members: DataFrame, texts: DataFrame, words: int, threshold: float, miss: float) -> DataFrame:
-    """Likely pairs among documents (``doc_id``, ``part``, ``signature``) that lie in different components.
+def _links_across(members: DataFrame, texts: DataFrame, words: int, threshold: float, miss: float) -> DataFrame:
+    """Links that join documents (``doc_id``, ``part``, ``signature``) of different components.
 
     These documents resemble each other, but mostly less than the threshold, so
     they get signatures long enough to tell.  Documents that agree in a short
     band meet in blocks of bounded size, and a block of a large band meets all
-    others of it; only the surviving pairs leave a task.
+    others of it.  Pairs that survive are confirmed on their full sets where
+    they meet, so a pair that is no link never leaves its task, and a block gives
+    fewer links than it has documents.
     """
     bands = ceil(log(miss) / log(1 - threshold**SHORT_BAND))
     steps = [(n, least_matches(n, threshold, miss / len(FINE_STEPS))) for n in FINE_STEPS]
@@ -179,8 +182,10 @@ def _pairs_across(members: DataFrame, texts: DataFrame, words: int, threshold: f
             for first, run in in_steps(part["text"].to_pylist()):
                 hashes, starts = shingle_sets(run, words)
                 signs = min_hashes(hashes, starts, seeds).astype(np.uint8)
+                sets = [hashes[i:j].tobytes() for i, j in pairwise(starts)]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].slice(first, len(run)), pa.array([s.tobytes() for s in signs], pa.binary())], ["doc_id", "fine"]
+                    [part["doc_id"].slice(first, len(run)), pa.array([s.tobytes() for s in signs], pa.binary()), pa.array(sets, pa.binary())],
+                    ["doc_id", "fine", "shingles"],
                 )
 
     width = 4 * SHORT_BAND
@@ -195,7 +200,7 @@ def _pairs_across(members: DataFrame, texts: DataFrame, words: int, threshold: f
         .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     fine = texts.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, fine binary"
+        sign, "doc_id long, fine binary, shingles binary"
     )
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     cells = (
@@ -207,17 +212,18 @@ def _pairs_across(members: DataFrame, texts: DataFrame, words: int, threshold: f
         )
     )
     signed = stored(fine.join(members.select("doc_id", "keys"), "doc_id"), "fine-signatures")
-    cells = stored(cells.join(signed, "doc_id"), "blocks")
-    bins = max(64, cells.count() // (4 * BLOCK))
+    placed = stored(cells, "blocks")
+    bins = max(64, placed.count() // (4 * BLOCK))
 
     def compare(rows: pa.Table) -> pa.Table:
         order = np.argsort(rows["cell"].to_numpy(), kind="stable")
         cell, ids, part, own, band = (rows[c].to_numpy()[order] for c in ("cell", "doc_id", "part", "own", "band"))
         keys = np.array(rows["keys"].to_pylist()).reshape(len(order), -1)[order]
         signs = np.frombuffer(b"".join(rows["fine"].to_pylist()), np.uint8).reshape(len(order), -1)[order]
+        sets = rows["shingles"]
         edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1), len(cell)]
-        found = [np.empty((2, 0), np.int64)]
-        for start, end in zip(edges, edges[1:], strict=False):
+        found = [np.empty((0, 2), np.int64)]
+        for start, end in pairwise(edges):
             # Where two blocks meet, the pairs within each have a cell of their own.
             part_, own_ = part[start:end], own[start:end]
             meet = (part_[:, None] != part_) & ((own_[:, None] != own_) | (own_ == -1))
@@ -227,13 +233,47 @@ def _pairs_across(members: DataFrame, texts: DataFrame, words: int, threshold: f
                 matches = matches + _equal(signs, one, two, done, upto)
                 going, done = matches >= least, upto
                 one, two, matches = one[going], two[going], matches[going]
-            # A pair that agrees in several bands is reported from the first of them.
+            # A pair that agrees in several bands is looked at in the first of them.
             first = (keys[one] == keys[two]).argmax(axis=1) == band[one]
-            found.append(np.sort(np.stack([ids[one[first]], ids[two[first]]]), axis=0))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+            one, two = one[first], two[first]
+            if len(one):
+                used, place = np.unique(np.concatenate([one, two]), return_inverse=True)
+                full = [np.frombuffer(sets[int(order[i])].as_py(), np.uint64) for i in used]
+                joined = joining_links(*place.reshape(2, -1), full, part[used], threshold)
+                found.append(ids[used[np.array(joined, np.int64).reshape(-1, 2)]])
+        links = np.concatenate(found)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    return cells.groupBy(F.pmod("cell", F.lit(bins)).alias("bin")).applyInArrow(compare, "a long, b long").distinct()
+    filled = placed.join(signed, "doc_id")
+    return filled.groupBy(F.pmod("cell", F.lit(bins)).alias("bin")).applyInArrow(compare, "a long, b long")
+
+
+def joining_links(
+    one: np.ndarray, two: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, threshold: float
+) -> list[tuple[int, int]]:
+    """Links among the pairs (``one``, ``two``) of ``sets`` that join two components each, and all that are needed.
+
+    ``one`` is sorted.  Pairs whose components have been joined meanwhile are passed over.
+    """
+    sizes = np.array([len(s) for s in sets])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(known), bool)
+    parts, links = parts.copy(), []
+    firsts = np.flatnonzero(np.diff(one, prepend=-1))
+    for start, end in pairwise([*firsts.tolist(), len(one)]):
+        doc, others = one[start], two[start:end]
+        others = others[parts[others] != parts[doc]]
+        own = numbers[bounds[doc] : bounds[doc + 1]]
+        held[own] = True
+        for other in others.tolist():
+            if parts[other] != parts[doc]:
+                common = np.count_nonzero(held[numbers[bounds[other] : bounds[other + 1]]])
+                if 100 * common >= round(100 * threshold) * (sizes[doc] + sizes[other] - common):
+                    links.append((int(doc), other))
+                    parts[parts == parts[other]] = parts[doc]
+        held[own] = False
+    return links
 
 
 def _equal(signs: np.ndarray, one: np.ndarray, two: np.ndarray, start: int, end: int) -> np.ndarray:
@@ -303,8 +343,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
     open_ = placed.groupBy("bucket").agg((F.min("part") < F.max("part")).alias("open")).where("open").select("bucket")
     apart = placed.join(open_, "bucket").select("doc_id", "part").distinct()
     apart = stored(apart.join(signs.select("doc_id", "signature"), "doc_id"), "documents-apart")
-    likely = stored(_pairs_across(apart, texts, words, threshold, miss), "pairs")
-    parts = connected_components(links.union(_linked(likely, texts, words, threshold)))
+    parts = connected_components(links.union(stored(_links_across(apart, texts, words, threshold, miss), "links-across")))
 
     # Back from representatives to all documents; copies of one set share its component.
     keyed = signs.join(parts, F.col("doc_id") == F.col("node"), "left").select(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.sources.storage import new_workspace
+from martforge.sources.storage import stored
+
+__all__ = ["BLANK", "stored", "table", "word_count"]
 
 # Space and the five ASCII control characters that count as white space.
 BLANK = r"\x20\x09-\x0D"
@@ -16,17 +18,6 @@ def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the shared work folder and read it back.
-
-    This cuts the lineage: later steps, and retries after a lost executor,
-    start from the written files.
-    """
-    path = new_workspace(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of maximal runs of characters that are not white space; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{BLANK}]+")), F.lit(0)).cast("long")

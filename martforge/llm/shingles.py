@@ -6,6 +6,8 @@ tab to carriage return; the letters A to Z count as a to z.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 
 BLANKS = b"\t\n\x0b\x0c\r "
@@ -13,6 +15,8 @@ LOWERED = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 IS_BLANK = bytes(b in BLANKS for b in range(256))
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
+# Words of this many bytes and more are hashed by a digest; polynomials modulo a power of two can't tell some of them apart.
+LONG_WORD = 256
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -47,6 +51,11 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
         (data.astype(np.uint64) + np.uint64(1)) * powers_of(BASE, len(data)), dtype=np.uint64)])
     hashes = mixed((sums[ends] - sums[starts]) * powers_of(BASE_INVERSE, len(data) + 1)[starts])
 
+    long = np.flatnonzero(ends - starts >= LONG_WORD)
+    if len(long):
+        lowered = joined.translate(LOWERED)
+        hashes[long] = [int.from_bytes(blake2b(lowered[starts[i] : ends[i]], digest_size=8).digest()) for i in long]
+
     text_ends = np.cumsum([len(e) + 1 for e in encoded])
     counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
     shingles = np.maximum(counts - words + 1, np.minimum(counts, 1))

@@ -3,8 +3,11 @@
 import random
 import re
 
-from martforge.llm.components import connected_components
-from martforge.llm.near_dedup import bands_for, drop_near_duplicates, least_matches, near_duplicates
+import numpy as np
+
+from martforge.llm.near_dedup import bands_for, drop_near_duplicates, joining_links, least_matches, near_duplicates
+from martforge.llm.shingles import shingle_sets
+from martforge.operators.components import connected_components
 from tests.llm.rows import ODD, documents, sentence
 
 
@@ -69,3 +72,25 @@ def test_verification_keeps_what_may_reach_the_threshold():
     assert (1 - 0.8**5) ** bands_for(0.8) <= 1e-4
     assert 0 < least_matches(20, 0.8, 1e-4) < 16
     assert least_matches(20, 0.8, 1e-4) <= least_matches(20, 0.8, 1e-2)
+
+
+def test_documents_just_below_the_threshold_stay_apart(spark):
+    # Every text lacks other words of one original, so any two share about three quarters of their pairs of words.
+    texts = [(i, altered(sentence(300, 9), 22, i)) for i in range(60)] + [(100, altered(sentence(300, 9), 22, 5) + " end")]
+    found = near_duplicates(documents(spark, texts), words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups(texts, 2)
+    assert len({r.component_id for r in found}) > 50
+
+
+def test_only_links_that_join_components_are_kept():
+    sets = [np.arange(100, dtype=np.uint64) + np.uint64(i) for i in (0, 1, 2, 50, 51)]
+    one, two = np.triu_indices(5, 1)
+    links = joining_links(one, two, sets, np.array([7, 8, 9, 10, 7]), 0.8)
+    assert links == [(0, 1), (0, 2), (3, 4)]
+    assert joining_links(one, two, sets, np.array([7, 7, 7, 7, 7]), 0.8) == []
+
+
+def test_long_words_that_a_polynomial_confuses_are_told_apart():
+    words = ["".join("ab"[(i.bit_count() + flip) % 2] for i in range(2048)) for flip in (0, 1)]
+    hashes, starts = shingle_sets(words, 2)
+    assert starts.tolist() == [0, 1, 2] and hashes[0] != hashes[1]
