@@ -26,7 +26,7 @@ which any number of tasks can share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ BYTES_SCHEMA = "name long, content long, copies long, row long, start long, wind
 SPANS = "array<struct<a:int,b:int>>"
 
 
-def _blocks(rows: list[int], texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+def _blocks(rows: list[int], texts: Iterable[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """Runs of about ``STEP`` bytes as (row, offset, bytes); the blocks of a long text overlap by a window less one."""
     run, size = [], 0
     for row, text in zip(rows, texts, strict=True):
@@ -215,25 +215,21 @@ def _packed(docs: DataFrame) -> DataFrame:
             texts = [compress(t or b"") for t in part["data"].to_pylist()]
             yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], pa.array(texts, pa.binary())], ["row", "doc_id", "packed"])
 
-    return _numbered(docs).mapInArrow(pack, "row long, doc_id long, packed binary")
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data")
-    )
+    ).mapInArrow(pack, "row long, doc_id long, packed binary")
 
 
-def _segments(docs: DataFrame, length: int) -> DataFrame:
+def _segments(packed: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for part in batches:
-            texts = [t or b"" for t in part["data"].to_pylist()]
-            for run in _blocks(part["row"].to_pylist(), texts, length):
+            for run in _blocks(part["row"].to_pylist(), map(unpack, part["packed"].to_pylist()), length):
                 columns = cut_segments(run, length)
                 columns["windows"] = columns["windows"].astype(np.int32)
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return _numbered(docs).select("row", "data").mapInArrow(cut, SEGMENT_SCHEMA)
+    return packed.select("row", "packed").mapInArrow(cut, SEGMENT_SCHEMA)
 
 
 def _first_copies(length: int):
@@ -302,15 +298,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     the rows, stays; without it every occurrence goes.  Passages are judged on
     the texts as given, overlapping ones count, and none reaches over the end
     of a document.  NULL counts as empty; texts shorter than ``length`` stay
-    whole.  Repeated rows and NULL ids are documents of their own.  ``docs``
-    must give its rows in the same order every time it is read, as files do.
+    whole.  Repeated rows and NULL ids are documents of their own.
     """
     if not GRAM <= length < 2**16:
         raise ValueError(f"length must be at least {GRAM} bytes and under 65536")
-    segments = stored(_segments(docs, length), "segments")
-    names = (
+    # The row numbers depend on how Spark splits the files, so they are given once and stored.
+    packed = stored(_packed(docs), "packed-texts")
+    segments = stored(_segments(packed, length), "segments")
+    # Stored apart, so Spark can split the segments of a very common name in the join.
+    names = stored(
         segments.groupBy("name")
-        .agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").drop("n")
+        .agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").drop("n"),
+        "shared-names",
     )
     shared = stored(segments.join(names, "name"), "shared-segments")
     classes = stored(
@@ -325,7 +324,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
         border.join(busy, "name", "left").withColumn("busy", F.coalesce("busy", F.lit(False)))
         .groupBy("row").agg(F.collect_list(F.struct("name", "content", "copies", "row", "start", "windows", "busy")).alias("wanted"))
     )
-    packed = _packed(docs)
     first_copies = stored(
         packed.join(wanted, "row").select("packed", "wanted").mapInArrow(_first_copies(length), BYTES_SCHEMA), "border-segments"
     )

@@ -110,8 +110,8 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tup
     return (query[place < k], ids[place < k], scores[place < k]), (query[last], scores[last])
 
 
-def _matrix(data: bytes, dims: int) -> np.ndarray:
-    return np.frombuffer(data, "<f8").reshape(-1, dims) if dims else np.empty((0, 0))
+def _matrix(data: bytes, rows: int, dims: int) -> np.ndarray:
+    return np.frombuffer(data, "<f8").reshape(rows, dims)
 
 
 def _widened(matrix: np.ndarray, dims: int) -> np.ndarray:
@@ -154,13 +154,13 @@ def _search_cells(k: int):
                 blocks = [b for b in cell["block_queries"] if b["query_ids"]]
                 dims = max([cell["dims"], *(b["dims"] for b in blocks)])
                 tree = BallTree(
-                    np.array(cell["ids"], np.int64), _widened(_matrix(cell["vectors"], cell["dims"]), dims),
+                    np.array(cell["ids"], np.int64), _widened(_matrix(cell["vectors"], len(cell["ids"]), cell["dims"]), dims),
                     np.array(cell["cuts"]),
                 )
                 if not blocks:
                     continue
                 query_ids = np.array([q for b in blocks for q in b["query_ids"]], np.int64)
-                queries = np.concatenate([_widened(_matrix(b["queries"], b["dims"]), dims) for b in blocks])
+                queries = np.concatenate([_widened(_matrix(b["queries"], len(b["query_ids"]), b["dims"]), dims) for b in blocks])
                 kth = np.array([x for b in blocks for x in b["kth"]])
                 query, ids, scores = tree.search(query_ids, queries, kth, k)
                 yield pa.RecordBatch.from_pydict(
@@ -194,10 +194,9 @@ def top_inner_products(vectors: DataFrame, asked: Column, k: int = 5) -> DataFra
     blocks = trees.groupBy(F.floor(F.col("shard") / SHARDS_PER_BLOCK).cast("int").alias("block")).agg(
         F.collect_list(F.struct("dims", "query_ids", "queries", "kth")).alias("block_queries")
     )
-    last = -(-shards // SHARDS_PER_BLOCK) - 1
-    cells = trees.select(
-        "dims", "ids", "vectors", "cuts", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block")
-    ).join(blocks, "block")
+    # The queries, a small share of all vectors, travel to the shards, and every shard is a key of its own.
+    sent = blocks.select("block_queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    cells = trees.join(sent, "shard")
     hits = cells.select("dims", "ids", "vectors", "cuts", "block_queries").mapInArrow(_search_cells(k), HIT_SCHEMA)
     place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

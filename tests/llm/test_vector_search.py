@@ -29,3 +29,11 @@ def test_fewer_vectors_than_asked_for(spark):
     rows = top_inner_products(few, F.col("vec_id") == 0).collect()
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(rows)] == [(1, 1, 2), (2, 2, 2)]
     assert top_inner_products(few.limit(0), F.col("vec_id") == 0).isEmpty()
+
+
+def test_vectors_without_dimensions_score_zero(spark):
+    rows = [(0, []), (1, [1.0]), (2, [-2.0]), (3, [])]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") < 2, k=2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (0, 2, 2, 0), (1, 1, 0, 0), (1, 2, 3, 0)]
+    empty = spark.createDataFrame([(0, []), (1, [])], "vec_id long, vector array<double>")
+    assert list(map(tuple, top_inner_products(empty, F.col("vec_id") == 0).collect())) == [(0, 1, 1, 0)]
