@@ -14,6 +14,8 @@ again by finer buckets.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -121,7 +123,7 @@ def take_shares(
     position = F.shiftrightunsigned("_hash", 64 - 2 * BUCKET_BITS)
     return (
         hashed.join(plan, F.col("source").eqNullSafe(F.col("t_source")))
-        .withColumn("copies", F.col("whole") + (position <= F.col("cutoff")).cast("int"))
+        .withColumn("copies", F.least(F.col("whole") + (position <= F.col("cutoff")).cast("int"), F.lit(ceil(most))))
         .drop("t_source", "whole", "cutoff", "_hash")
     )
 

@@ -67,3 +67,10 @@ def test_the_mix_repeats_documents_with_their_own_columns(spark):
 def test_no_documents_and_no_words(spark):
     assert mix_documents(documents(spark, [])).isEmpty()
     assert mix_documents(documents(spark, [(1, None), (2, " ")])).isEmpty()
+
+
+def test_blank_documents_of_a_source_at_its_limit_keep_to_it(spark):
+    texts = [(i, sentence(5, i) if i % 2 else " ", "rare" if i < 40 else "common") for i in range(1000)]
+    rows = take_shares(documents(spark, texts), word_count(F.col("text")), weights=(1.0, 50.0)).collect()
+    assert {r.copies for r in rows if r.source == "rare"} == {2}
+    assert max(r.copies for r in rows) == 2
