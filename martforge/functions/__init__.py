@@ -11,7 +11,6 @@ from martforge.functions.money import (
     MONEY,
     cents_to_dollars,
     divide_half_away,
-    money_sum,
     safe_divide,
 )
 from martforge.functions.text import clean_lower, clean_upper, mask_email, trim_spaces
@@ -25,7 +24,6 @@ __all__ = [
     "divide_half_away",
     "iso_day_of_week",
     "mask_email",
-    "money_sum",
     "month_start",
     "safe_divide",
     "trim_spaces",

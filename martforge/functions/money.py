@@ -48,9 +48,3 @@ def divide_half_away(amount: Column, count: Column, scale: int = 6) -> Column:
     magnitude = F.floor((F.abs(cents) * grow * 2 + den) / (den * 2))
     units = F.signum(cents).cast("decimal(1,0)") * magnitude
     return (units / F.lit(10**scale).cast("decimal(38,0)")).cast(f"decimal(24,{scale})")
-
-
-def money_sum(col: Column | str) -> Column:
-    """Sum of a money column, zero (not NULL) over no rows, as ``decimal(28,2)``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c), F.lit(Decimal("0.00"))).cast("decimal(28,2)")

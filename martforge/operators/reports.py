@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions import MONEY, date_literal, divide_half_away, month_start, whole_months_between
+from martforge.functions import MONEY, date_literal, divide_half_away, month_start, safe_divide, whole_months_between
 from martforge.operators.marts import not_cancelled
 from martforge.sources.storage import stored
 
@@ -444,7 +444,7 @@ def category_refund_rate_monthly(orders: DataFrame, items: DataFrame, products:
             F.sum(F.col("paid_amount").cast("double") * share).alias("paid_amount"),
             F.sum(F.col("refunded_amount").cast("double") * share).alias("refunded_amount"),
         )
-        .withColumn("refund_rate", F.try_divide("refunded_amount", "paid_amount"))
+        .withColumn("refund_rate", safe_divide(F.col("refunded_amount"), F.col("paid_amount")))
     )
 
 

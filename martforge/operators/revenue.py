@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 from martforge.functions import MONEY, divide_half_away, month_start
 from martforge.operators.marts import not_cancelled
 
-DAILY_REVENUE_COLUMNS = (
-    "revenue_date",
-    "order_count",
-    "paid_order_count",
-    "gross_order_amount",
-    "net_revenue",
-    "average_paid_order_value",
-    "dbt_updated_at",
-)
-
 
 def run_timestamp() -> Column:
     """The run's wall-clock time as ``timestamp_ntz``; one value per query."""

@@ -28,7 +28,7 @@ from martforge.schemas import FCT_ORDERS_CONTRACT, FCT_ORDERS_REQUIRED
 from martforge.sources.loading import SeedError, load_seed, read_seed
 from martforge.sources.raw import table_path
 from martforge.sources.sinks import describe_columns, publish_view, write_table
-from martforge.sources.storage import new_workspace
+from martforge.sources.storage import new_workspace, stored
 from martforge.sources.tables import StoredTable, month_period
 
 MART_NAMES = ("fct_orders", "fct_order_items", "dim_customers", "dim_products", "fct_daily_revenue")
@@ -281,15 +281,18 @@ def _seed(spark: SparkSession, location: str) -> DataFrame:
 def run_quality_suite(spark: SparkSession, location: str) -> DataFrame:
     """All 67 declared checks: failures, severity and status per check.
 
-    The marts are stored first and the checks read the stored tables, so a
-    bad write fails them and the joins run once.  Row-level checks on one
+    The order aggregates, the enriched orders and the marts are stored first
+    and the checks read the stored tables, so a bad write fails them and the
+    joins run once.  Row-level checks on one
     relation share one aggregate pass; each uniqueness check is one grouping
     and each relationship one anti join.
     """
     models = ShopModels(spark, location)
     warehouse = new_workspace(spark, "quality_suite")
-    for name, stored in write_marts(models, warehouse).items():
-        models.use_stored(name, stored.read())
+    for name in ("order_item_aggregates", "order_payment_aggregates", "orders_enriched"):
+        models.use_stored(name, stored(getattr(models, name), name))
+    for name, table in write_marts(models, warehouse).items():
+        models.use_stored(name, table.read())
     history = read_history(build_customer_history(spark, location, history_table(spark, f"{warehouse}/history")))
     found = declared_checks(models, _seed(spark, location), history)
     return q.union_all([check_frame(r, f) for r, f in found.items()])

@@ -86,7 +86,7 @@ class ShopModels:
         )
 
     def use_stored(self, name: str, df: DataFrame) -> None:
-        """Take mart ``name`` from a stored table from now on, instead of computing it."""
+        """Take relation ``name`` from a stored table from now on, instead of computing it."""
         self.__dict__[name.replace("fct_daily_revenue", "daily_revenue")] = df
 
     @cached_property
