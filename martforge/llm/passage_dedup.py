@@ -349,7 +349,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     whole: Column = F.array(F.struct(F.lit(0).alias("a"), F.col("s.windows").alias("b")))
     is_first = (F.col("s.row") == F.col("c.row")) & (F.col("s.start") == F.col("c.start"))
     kept_whole = is_first & F.lit(True) if keep_first else is_first & (F.col("copies") == 1)
-    known = classes.join(found, ["name", "content"], "left").select("name", "content", "copies", "row", "start", "spans")
+    # Stored apart like the names, so that a passage with very many copies is split in the join.
+    known = stored(
+        classes.join(found, ["name", "content"], "left").select("name", "content", "copies", "row", "start", "spans"), "segment-spans"
+    )
     spans = (
         shared.alias("s").join(known.alias("c"), ["name", "content"])
         .select(F.col("s.row").alias("row"), F.col("s.start").alias("start"), F.explode(F.when(kept_whole, F.col("spans")).otherwise(whole)).alias("span"))
