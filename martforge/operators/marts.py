@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import MONEY
@@ -20,6 +20,12 @@ def not_cancelled(status: str = "order_status"):
     return F.col(status).isNotNull() & (F.col(status) != "cancelled")
 
 
+def value_segment(value: Column, high_value_threshold: Decimal | int | str) -> Column:
+    """The segment of a customer who is worth ``value``."""
+    high, active, prospect = CUSTOMER_SEGMENTS
+    return F.when(value >= F.lit(Decimal(str(high_value_threshold))), F.lit(high)).when(value > 0, F.lit(active)).otherwise(F.lit(prospect))
+
+
 def fct_orders(enriched: DataFrame) -> DataFrame:
     """One row per staged order; the four money columns as ``decimal(18,2)``."""
     return enriched.select(
@@ -94,7 +100,6 @@ def dim_customers(
     high_value_threshold: Decimal | int | str = DEFAULT_HIGH_VALUE_THRESHOLD,
 ) -> DataFrame:
     """Every staged customer with full name, order metrics and a value segment."""
-    threshold = F.lit(Decimal(str(high_value_threshold)))
     value = F.coalesce(F.col("lifetime_value"), F.lit(Decimal("0.00"))).cast(MONEY)
     joined = customers.join(metrics, "customer_id", "left")
     return joined.select(
@@ -109,10 +114,7 @@ def dim_customers(
         "most_recent_order_date",
         F.coalesce(F.col("lifetime_order_count"), F.lit(0).cast("bigint")).alias("lifetime_order_count"),
         value.alias("lifetime_value"),
-        F.when(value >= threshold, F.lit("high_value"))
-        .when(value > 0, F.lit("active"))
-        .otherwise(F.lit("prospect"))
-        .alias("customer_segment"),
+        value_segment(value, high_value_threshold).alias("customer_segment"),
     )
 
 

@@ -1,10 +1,10 @@
-"""Repeated deliveries are removed once and for all; the cube's subtotals match SQL."""
+"""Repaired deliveries, the sales cube and movements between segments against SQL and small made-up rows."""
 
 from __future__ import annotations
 
 import pytest
 
-from martforge.plans import deliveries, sales_cube
+from martforge.plans import deliveries, sales_cube, segment_movements
 from martforge.plans.models import ShopModels
 from martforge.sources.storage import new_workspace
 from tests import sample
@@ -41,3 +41,12 @@ def test_an_order_with_two_categories_counts_once_in_its_total(spark):
     assert cube["", None, None, None, None].order_count == 5 and cube["", None, None, None, None].customer_count == 4
     assert [cube["product_category", None, None, None, c].order_count for c in ("lighting", "paper", "kitchen")] == [2, 2, 2]
     assert len({key[0] for key in cube}) == 16
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_segment_movements_match_sql(spark, request, folder):
+    location = request.getfixturevalue(folder)
+    found = segment_movements.customer_segment_movements(spark, location)
+    assert_same_rows(found, segment_movements.SEGMENT_MOVEMENTS_SQL, location)
+    totals = found.groupBy("segment_month").sum("customer_count").collect()
+    assert {r[1] for r in totals} == {ShopModels(spark, location).stg_customers.count()} and len(totals) == 12
