@@ -18,6 +18,7 @@ from martforge.operators.incremental import SchemaChangeError, merge_by_key
 from martforge.plans.models import ShopModels
 from martforge.plans.revenue_runs import DEFAULT_CUT, daily_revenue_table
 from martforge.plans.shop_sql import over_models
+from martforge.sources.raw import latest_extract
 from martforge.sources.storage import new_workspace, stored
 from martforge.sources.tables import StoredTable
 
@@ -55,12 +56,8 @@ def contact_updates(customers: DataFrame) -> DataFrame:
 def merge_customer_contact_changes(spark: SparkSession, location: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Store the customer dimension as of the latest extract, then merge the customers loaded since ``cut``."""
     now = ShopModels(spark, location)
-    extracts = now.raw("customer_extracts")
-    latest = extracts.agg(F.max("extracted_at")).first()[0]
     before = ShopModels(spark, location, loaded_before=cut)
-    before.tables["shop_customers"] = extracts.where(
-        F.col("extracted_at") == (ts_literal(latest) if latest else F.lit(None))
-    ).withColumnRenamed("extracted_at", "_loaded_at")
+    before.tables["shop_customers"] = latest_extract(now.raw("customer_extracts"))
     table = customer_table(spark, new_workspace(spark, "dim_customers"))
     table.replace_all(before.dim_customers, "build from the latest extract")
     changed = now.stg_customers.where(F.col("_loaded_at") >= ts_literal(cut))

@@ -34,3 +34,10 @@ def read_source(
     if loaded_before is not None:
         df = df.where(F.col("_loaded_at") < ts_literal(loaded_before))
     return df
+
+
+def latest_extract(extracts: DataFrame) -> DataFrame:
+    """The newest of several dated full copies of a table, in the form of the raw table itself."""
+    newest = extracts.agg(F.max("extracted_at")).first()[0]
+    moment = ts_literal(newest) if newest else F.lit(None).cast("timestamp_ntz")
+    return extracts.where(F.col("extracted_at") == moment).withColumnRenamed("extracted_at", "_loaded_at")
