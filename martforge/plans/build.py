@@ -33,6 +33,9 @@ from martforge.sources.tables import StoredTable, month_period
 
 MART_NAMES = ("fct_orders", "fct_order_items", "dim_customers", "dim_products", "fct_daily_revenue")
 
+# Relations that several marts and checks read; jobs that need them more than once store them.
+SHARED_BY_MARTS = ("order_item_aggregates", "order_payment_aggregates", "orders_enriched")
+
 TABLE_COMMENTS = {
     "fct_orders": "One row per staged order with line, payment and paid-status measures.",
     "fct_order_items": "One row per order line with a staged order and a product; margin at current cost.",
@@ -154,7 +157,7 @@ LAYERS = {
     "order_item_aggregates": "intermediate", "order_payment_aggregates": "intermediate",
     "orders_enriched": "intermediate",
     "fct_orders": "marts", "fct_order_items": "marts", "dim_customers": "marts", "dim_products": "marts",
-    "fct_daily_revenue": "finance", "shop_customers_snapshot": "snapshots",
+    "fct_daily_revenue": "finance", "customer_history": "snapshots",
 }
 PARENTS = {
     "stg_customers": ("shop_customers",),
@@ -170,7 +173,7 @@ PARENTS = {
     "dim_customers": ("stg_customers", "orders_enriched"),
     "dim_products": ("stg_products",),
     "fct_daily_revenue": ("fct_orders",),
-    "shop_customers_snapshot": ("shop_customers",),
+    "customer_history": ("shop_customers",),
 }
 
 
@@ -190,8 +193,8 @@ def _related(name: str, child: DataFrame, column: str, parent: DataFrame, field_
 def snapshot_checks(history: DataFrame) -> list[DataFrame]:
     """The three checks declared on the customer history."""
     return _keyed(
-        "shop_customers_snapshot", history, "dbt_scd_id",
-        [q.null_check("shop_customers_snapshot.customer_id.not_null", "customer_id")],
+        "customer_history", history, "dbt_scd_id",
+        [q.null_check("customer_history.customer_id.not_null", "customer_id")],
     )
 
 
@@ -247,9 +250,9 @@ def declared_checks(
          q.positive_check("fct_orders.gross_order_amount.positive_value", "gross_order_amount")],
     ) + [
         _related("fct_orders", m.fct_orders, "customer_id", m.dim_customers, "customer_id"),
-        q.count_result("assert_order_amount_matches_items", q.order_amount_mismatch(m.fct_orders, m.fct_order_items),
+        q.count_result("fct_orders.gross_order_amount.matches_lines", q.order_amount_mismatch(m.fct_orders, m.fct_order_items),
                        "warn", with_severity=True),
-        q.count_result("assert_paid_orders_have_payment", q.paid_orders_without_payment(m.fct_orders), "error",
+        q.count_result("fct_orders.is_paid_order.has_payment", q.paid_orders_without_payment(m.fct_orders), "error",
                        with_severity=True),
     ]
     found["fct_order_items"] = _keyed("fct_order_items", m.fct_order_items, "order_item_id") + [
@@ -264,7 +267,7 @@ def declared_checks(
          q.null_check("fct_daily_revenue.net_revenue.not_null", "net_revenue")],
     )
     if history is not None:
-        found["shop_customers_snapshot"] = snapshot_checks(history)
+        found["customer_history"] = snapshot_checks(history)
     return found
 
 
@@ -289,7 +292,7 @@ def run_quality_suite(spark: SparkSession, location: str) -> DataFrame:
     """
     models = ShopModels(spark, location)
     warehouse = new_workspace(spark, "quality_suite")
-    for name in ("order_item_aggregates", "order_payment_aggregates", "orders_enriched"):
+    for name in SHARED_BY_MARTS:
         models.use_stored(name, stored(getattr(models, name), name))
     for name, table in write_marts(models, warehouse).items():
         models.use_stored(name, table.read())
@@ -324,19 +327,20 @@ def build_and_test(spark: SparkSession, location: str) -> DataFrame:
         models.use_stored("fct_daily_revenue", table.read())
 
     def snapshot() -> None:
-        history_root = history_table(spark, f"{warehouse}/snapshots/shop_customers_snapshot")
+        history_root = history_table(spark, f"{warehouse}/customer_history")
         history.append(read_history(build_customer_history(spark, location, history_root)))
 
     actions = {
         "order_status_seed": lambda: load_seed(seed, StoredTable(spark, f"{warehouse}/order_status_seed"), "build"),
         **{n: (lambda n=n: publish_view(getattr(models, n), n))
            for n in ("stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_payments")},
+        **{n: (lambda n=n: models.use_stored(n, stored(getattr(models, n), n))) for n in SHARED_BY_MARTS},
         "fct_orders": write_orders,
         "fct_order_items": lambda: write("fct_order_items", models.fct_order_items),
         "dim_customers": lambda: write("dim_customers", models.dim_customers),
         "dim_products": lambda: write("dim_products", models.dim_products),
         "fct_daily_revenue": write_daily,
-        "shop_customers_snapshot": snapshot,
+        "customer_history": snapshot,
     }
     report: list[tuple] = []
     failed: set[str] = set()

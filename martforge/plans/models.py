@@ -50,6 +50,7 @@ class ShopModels:
         self.tables = dict(tables or {})
         self.orders_dated_from = orders_dated_from
         self.order_ids = order_ids
+        self._stored: dict[str, DataFrame] = {}
 
     def orders_from(self, start: dt.date) -> ShopModels:
         """The same models cut to orders dated on or after ``start``.
@@ -86,8 +87,15 @@ class ShopModels:
         )
 
     def use_stored(self, name: str, df: DataFrame) -> None:
-        """Take relation ``name`` from a stored table from now on, instead of computing it."""
-        self.__dict__[name.replace("fct_daily_revenue", "daily_revenue")] = df
+        """Take relation ``name`` from a stored table from now on, instead of computing it.
+
+        Relations planned so far are planned anew when next asked for, so they read the stored table too.
+        """
+        self._stored[name.replace("fct_daily_revenue", "daily_revenue")] = df
+        planned = [n for n in self.__dict__ if isinstance(getattr(type(self), n, None), cached_property)]
+        for relation in planned:
+            del self.__dict__[relation]
+        self.__dict__.update(self._stored)
 
     @cached_property
     def _window_ids(self) -> tuple[int, int]:

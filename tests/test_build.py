@@ -39,10 +39,10 @@ def test_build_and_test_skips_only_what_depends_on_an_error(spark, tiny):
                        "fct_order_items", "dim_customers", "fct_daily_revenue"):
         assert statuses[downstream] == "skipped"
     # Relations that do not depend on the failing tables are still built and tested.
-    for independent in ("order_status_seed", "stg_products", "dim_products", "shop_customers_snapshot"):
+    for independent in ("order_status_seed", "stg_products", "dim_products", "customer_history"):
         assert statuses[independent] == "built"
     assert statuses["dim_products.product_id.unique"] == "pass"
-    assert "shop_customers_snapshot.dbt_scd_id.unique" in statuses
+    assert "customer_history.dbt_scd_id.unique" in statuses
 
 
 def test_build_and_test_builds_every_layer_on_a_clean_sample(spark):
@@ -62,6 +62,7 @@ def test_build_and_test_builds_every_layer_on_a_clean_sample(spark):
     assert [r for r in report if r.status in ("error", "skipped")] == []
     assert {r.check_name for r in report if r.status == "built"} == {
         "order_status_seed", "stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_payments",
+        "order_item_aggregates", "order_payment_aggregates", "orders_enriched",
         "fct_orders", "fct_order_items", "dim_customers", "dim_products", "fct_daily_revenue",
-        "shop_customers_snapshot"}
+        "customer_history"}
     assert sum(1 for r in report if r.status in ("pass", "warn")) == 67

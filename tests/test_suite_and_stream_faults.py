@@ -35,7 +35,7 @@ def test_the_suite_reports_a_corrupted_stored_mart(spark):
     models.use_stored("fct_orders", orders.read())
     models.use_stored("dim_products", products.read())
     assert failures(models, seed) == {
-        "fct_orders.gross_order_amount.positive_value": 1, "assert_order_amount_matches_items": 1, "dim_products.product_id.unique": 1,
+        "fct_orders.gross_order_amount.positive_value": 1, "fct_orders.gross_order_amount.matches_lines": 1, "dim_products.product_id.unique": 1,
     }
 
 
