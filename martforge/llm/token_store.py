@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from martforge.llm.shared import table
+from martforge.llm.shared import stored, table
 from martforge.llm.tokens import in_steps, text_encoder
 from martforge.sources.storage import new_workspace
 
@@ -43,6 +43,8 @@ SAMPLE_DOCUMENTS, SAMPLE_IDS = 1000, 2048
 DICTIONARY_BYTES = 64 * 1024
 # Lengths of the segments that make up the dictionary and of the strings they are scored by.
 SEGMENT_BYTES, SCORED_BYTES = 256, 8
+# Compressed bytes that one task brings into order, and those of a block.
+PART_BYTES, BLOCK_BYTES = 32_000_000, 1_000_000
 
 BLOCK_SCHEMA = (
     "part int, start long, tokens long, hash string, first_id long, last_id long, "
@@ -78,12 +80,37 @@ def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(content) if content else None
 
 
+def _frames(docs: DataFrame, vocabulary: str, content: bytes, end_id: int) -> DataFrame:
+    """Every document's ids as a frame, with what its place in the store follows from."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = text_encoder(vocabulary).encode
+        compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(content)).compress
+        end = np.array([end_id], "<u4")
+        for part in batches:
+            for first, texts in in_steps(part["text"].to_pylist()):
+                ids = [np.concatenate([encode(text), end]) for text in texts]
+                frames = [compress(x.tobytes()) for x in ids]
+                keys = [part[c].slice(first, len(texts)) for c in ("doc_id", "tie")]
+                numbers = [pa.array(list(map(len, x)), pa.int64()) for x in (ids, frames)]
+                yield pa.RecordBatch.from_arrays([*keys, *numbers, pa.array(frames, pa.binary())], ["doc_id", "tie", "count", "size", "frame"])
+
+    tie = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("tie")
+    return docs.select(F.col("doc_id").cast("long"), tie, "text").mapInArrow(
+        encoded, "doc_id long, tie long, count long, size long, frame binary"
+    )
+
+
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
     """Encode ``doc_id`` and ``text`` and write the store to the new folder ``path``.
 
     ``end_id`` closes every document.  NULL and empty texts are documents of
     that one id.  Documents without id come first; repeated ids follow each
-    other, ordered by text.
+    other, ordered by the CRC-32 of their texts.
+
+    Texts are encoded where they are read.  Only the compressed frames are
+    brought into order, in parts of about ``PART_BYTES``; an id that very many
+    documents share is spread over several.
     """
     spark = docs.sparkSession
     content = train_dictionary(docs, vocabulary)
@@ -93,27 +120,28 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
     )
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(vocabulary).encode
-        compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(content)).compress
-        end, start = np.array([end_id], "<u4"), 0
+        start = 0
         for part in batches:
-            doc_ids = part["doc_id"].to_pylist()
-            for first, texts in in_steps(part["text"].to_pylist()):
-                ids = [np.concatenate([encode(text), end]) for text in texts]
-                frames, here = [compress(x.tobytes()) for x in ids], doc_ids[first : first + len(texts)]
-                tokens = sum(map(len, ids))
+            sizes = part["size"].to_numpy()
+            number = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), part.num_rows]
+            for first, last in zip(edges, edges[1:], strict=False):
+                here = part.slice(first, last - first).to_pydict()
+                tokens, doc_ids = sum(here["count"]), here["doc_id"]
                 row = {
                     "part": TaskContext.get().partitionId(), "start": start, "tokens": tokens, "hash": digest,
-                    "first_id": next((i for i in here if i is not None), None), "last_id": here[-1], "doc_ids": here,
-                    "sizes": list(map(len, frames)), "counts": list(map(len, ids)), "frames": b"".join(frames),
+                    "first_id": next((i for i in doc_ids if i is not None), None), "last_id": doc_ids[-1], "doc_ids": doc_ids,
+                    "sizes": here["size"], "counts": here["count"], "frames": b"".join(here["frame"]),
                 }
                 yield pa.RecordBatch.from_pylist([row], BLOCK_ARROW)
                 start += tokens
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(blocks, BLOCK_SCHEMA).write.option(
-        "compression", "uncompressed"
-    ).parquet(f"{path}/blocks")
+    # Finding the borders of the parts reads the frames once more, so they are stored.
+    frames = stored(_frames(docs, vocabulary, content, end_id), "token-frames")
+    parts = -(-(frames.agg(F.sum("size")).first()[0] or 1) // PART_BYTES)
+    frames.repartitionByRange(parts, "doc_id", "tie").sortWithinPartitions("doc_id", "tie", "frame").mapInArrow(
+        blocks, BLOCK_SCHEMA
+    ).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
 BLOCK_ARROW = pa.schema([

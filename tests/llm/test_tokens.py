@@ -1,6 +1,7 @@
 """Token ids, counts, packing and the token store against the libraries that own the vocabularies."""
 
 import os
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from martforge.llm import token_store
 from martforge.llm.packing import SHORTEST_PIECE, pack_documents, piece_lengths
 from martforge.llm.token_counts import TokenCounter, count_tokens
 from martforge.llm.token_store import read_tokens, write_tokens
@@ -80,13 +82,28 @@ def test_the_token_store_gives_back_what_it_took(spark, ids_of):
     path = new_workspace(spark, "test-token-store")
     write_tokens(documents(spark, ODD), path, vocabulary("byte_bpe_50k.json"))
     found = read_tokens(spark, path).orderBy("start").collect()
-    order = sorted(ODD, key=lambda t: (t[0] is not None, t[0] or 0, t[1] is not None, t[1] or ""))
+    order = sorted(ODD, key=lambda t: (t[0] is not None, t[0] or 0, zlib.crc32((t[1] or "").encode())))
     assert [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in found] == [(t[0], ids_of(t[1])) for t in order]
     assert [r.start for r in found] == [sum(q.n_tokens for q in found[:i]) for i in range(len(found))]
     some = read_tokens(spark, path, doc_ids=[4, 13, 999]).collect()
     assert sorted((r.doc_id, r.start) for r in some) == sorted((r.doc_id, r.start) for r in found if r.doc_id in (4, 13))
 
 
+def test_a_store_of_several_parts_and_blocks(spark, monkeypatch, ids_of):
+    monkeypatch.setattr(token_store, "PART_BYTES", 4000)
+    monkeypatch.setattr(token_store, "BLOCK_BYTES", 500)
+    path = new_workspace(spark, "test-token-store")
+    texts = [(i % 40 if i % 3 else None, sentence(20 + i, i)) for i in range(150)]
+    write_tokens(documents(spark, texts), path, vocabulary("byte_bpe_50k.json"))
+    blocks = spark.read.parquet(f"{path}/blocks")
+    assert blocks.where("first_id IS NULL").select("part").distinct().count() > 1  # documents without id fill several parts
+    assert blocks.count() > 2 * blocks.select("part").distinct().count()
+    order = sorted(texts, key=lambda t: (t[0] is not None, t[0] or 0, zlib.crc32(t[1].encode())))
+    found = read_tokens(spark, path).orderBy("start").collect()
+    assert [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in found] == [(t[0], ids_of(t[1])) for t in order]
+    assert sorted(r.doc_id for r in read_tokens(spark, path, doc_ids=[7]).collect()) == [t[0] for t in texts if t[0] == 7]
+
+
 def test_an_empty_token_store(spark):
     path = new_workspace(spark, "test-token-store")
     write_tokens(documents(spark, []), path, vocabulary("byte_bpe_50k.json"))
