@@ -45,6 +45,8 @@ DICTIONARY_BYTES = 64 * 1024
 SEGMENT_BYTES, SCORED_BYTES = 256, 8
 # Compressed bytes that one task brings into order, and those of a block.
 PART_BYTES, BLOCK_BYTES = 32_000_000, 1_000_000
+# Parts whose places in the stream are sent to every task when a store is read: 16 MB.
+MOST_SENT_PARTS = 1_000_000
 
 BLOCK_SCHEMA = (
     "part int, start long, tokens long, hash string, first_id long, last_id long, "
@@ -164,6 +166,10 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
     parts = blocks.groupBy("part").agg(F.sum("tokens").alias("part_tokens"))
     before = F.sum("part_tokens").over(W.orderBy("part")) - F.col("part_tokens")
+    places = parts.select("part", before.alias("before"))
+    # Sent to every task unless there are very many parts, so the frames needn't be shuffled.
+    if (blocks.agg(F.max("part")).first()[0] or 0) < MOST_SENT_PARTS:
+        places = F.broadcast(places)
     wanted = None if doc_ids is None else set(doc_ids)
     if wanted is not None:
         ranges = (F.lit(i).between(F.col("first_id"), F.col("last_id")) for i in sorted(wanted))
@@ -186,7 +192,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
                     [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "start", "n_tokens", "ids"]
                 )
 
-    placed = blocks.join(parts.select("part", before.alias("before")), "part")
+    placed = blocks.join(places, "part")
     return placed.withColumn("start", F.col("start") + F.col("before")).select(
         "hash", "start", "doc_ids", "sizes", "counts", "frames"
     ).mapInArrow(unpacked, DOCUMENT_SCHEMA)

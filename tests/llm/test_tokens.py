@@ -89,7 +89,9 @@ def test_the_token_store_gives_back_what_it_took(spark, ids_of):
     assert sorted((r.doc_id, r.start) for r in some) == sorted((r.doc_id, r.start) for r in found if r.doc_id in (4, 13))
 
 
-def test_a_store_of_several_parts_and_blocks(spark, monkeypatch, ids_of):
+@pytest.mark.parametrize("most_sent_parts", [0, 1000])
+def test_a_store_of_several_parts_and_blocks(spark, monkeypatch, ids_of, most_sent_parts):
+    monkeypatch.setattr(token_store, "MOST_SENT_PARTS", most_sent_parts)
     monkeypatch.setattr(token_store, "PART_BYTES", 4000)
     monkeypatch.setattr(token_store, "BLOCK_BYTES", 500)
     path = new_workspace(spark, "test-token-store")
