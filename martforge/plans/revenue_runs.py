@@ -93,7 +93,8 @@ def refresh_daily_revenue(
     merged = merge_by_key(table.read(periods=months, snapshot=snap), updates, ["revenue_date"])
     merged = describe_columns(merged, DAILY_REVENUE_COLUMN_COMMENTS)
     return table.replace_periods(
-        merged, label, periods=months, allow_new_columns=on_schema_change == "append_new_columns", before_commit=before_commit
+        merged, label, periods=months, allow_new_columns=on_schema_change == "append_new_columns", before_commit=before_commit,
+        snapshot=snap,
     )
 
 
@@ -123,9 +124,10 @@ def replay_daily_revenue_runs(
     Runs already committed to ``table`` are skipped, so calling this again
     after a stop repeats the unfinished run and carries on from there.
     """
+    done = table.labels()
     for run_time in run_times:
         label = run_label(run_time)
-        if table.committed(label):
+        if label in done:
             continue
         models = ShopModels(spark, location, loaded_before=run_time)
         refresh_daily_revenue(
