@@ -21,6 +21,9 @@ from martforge.functions import date_literal
 from martforge.operators import intermediate, marts, revenue, staging
 from martforge.sources.raw import read_source
 
+# A window of up to so many orders sends their ids to every task, in some 16 MB, so that no other line is shuffled.
+FEW_ORDERS = 500_000
+
 
 class ShopModels:
     """Staged, intermediate and mart relations over the raw tables at ``location``.
@@ -98,18 +101,23 @@ class ShopModels:
         self.__dict__.update(self._stored)
 
     @cached_property
-    def _window_ids(self) -> tuple[int, int]:
-        """Lowest and highest id of the window's orders; two numbers from a scan of the orders alone."""
-        first, last = self.stg_orders.agg(F.min("order_id"), F.max("order_id")).first()
-        return (0, -1) if first is None else (first, last)
+    def _window_ids(self) -> tuple[int, int, int]:
+        """Lowest and highest id of the window's orders and their number, from a scan of the orders alone."""
+        first, last, orders = self.stg_orders.agg(F.min("order_id"), F.max("order_id"), F.count("order_id")).first()
+        return (0, -1, 0) if first is None else (first, last, orders)
 
     def _of_window(self, df: DataFrame) -> DataFrame:
         if self.orders_dated_from is None and self.order_ids is None:
             return df
+        ids = self.stg_orders.select("order_id")
         if self.orders_dated_from is not None:
             # Ids rise with time, so this range lets the scan skip the row groups of older orders.
-            df = df.where(F.col("order_id").between(*self._window_ids))
-        return df.join(self.stg_orders.select("order_id"), "order_id", "left_semi")
+            first, last, orders = self._window_ids
+            df = df.where(F.col("order_id").between(first, last))
+            # Orders dated ahead leave few orders in the window, but ids from several months.
+            if orders <= FEW_ORDERS:
+                ids = F.broadcast(ids)
+        return df.join(ids, "order_id", "left_semi")
 
     def raw(self, name: str) -> DataFrame:
         if name in self.tables:

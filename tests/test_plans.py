@@ -45,6 +45,20 @@ def test_an_incremental_window_skips_older_lines(spark, small):
     assert "GreaterThanOrEqual(order_id," in plan and "LessThanOrEqual(order_id," in plan
 
 
+def test_a_window_of_few_orders_shuffles_no_other_lines(spark, small):
+    import datetime as dt
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the orders were too many to be sent around
+    try:
+        window = ShopModels(spark, small).orders_from(dt.date(2025, 12, 1))
+        plans = [_plan(window.stg_order_items), _plan(window.stg_payments)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for plan in plans:
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_order_fact_reads_only_needed_columns(spark, small):
     plan = _plan(ShopModels(spark, small).fct_orders)
     assert "ReadSchema: struct<order_id:bigint,quantity:bigint,unit_price_cents:bigint>" in plan
