@@ -37,3 +37,17 @@ def test_vectors_without_dimensions_score_zero(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (0, 2, 2, 0), (1, 1, 0, 0), (1, 2, 3, 0)]
     empty = spark.createDataFrame([(0, []), (1, [])], "vec_id long, vector array<double>")
     assert list(map(tuple, top_inner_products(empty, F.col("vec_id") == 0).collect())) == [(0, 1, 1, 0)]
+
+
+def test_queries_reach_the_shards_without_the_driver(spark):
+    vectors = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 5).cast("array<double>").alias("vector"))
+    found = top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 40
+    plan = found._jdf.queryExecution().executedPlan().toString()  # the plan that ran
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_large_numbers_keep_exact_scores(spark):
+    rows = [(0, [3.0]), (1, [40_000.0]), (2, [-5.0e9]), (3, [5.0e9 + 1]), (4, [32_767.0])]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") == 0, k=4)
+    assert [(r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(3, 15_000_000_003), (1, 120_000), (4, 98_301), (2, -15_000_000_000)]
