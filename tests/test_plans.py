@@ -59,6 +59,20 @@ def test_a_window_of_few_orders_shuffles_no_other_lines(spark, small):
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_windows_of_few_and_of_many_orders_hold_the_same_rows(spark, small, monkeypatch):
+    import datetime as dt
+
+    from martforge.plans import models
+
+    def rows():
+        window = ShopModels(spark, small).orders_from(dt.date(2025, 12, 1))
+        return sorted(map(str, window.fct_orders.collect())), window.stg_order_items.count(), window.stg_payments.count()
+
+    few = rows()
+    monkeypatch.setattr(models, "FEW_ORDERS", 0)
+    assert few == rows() and few[1]
+
+
 def test_order_fact_reads_only_needed_columns(spark, small):
     plan = _plan(ShopModels(spark, small).fct_orders)
     assert "ReadSchema: struct<order_id:bigint,quantity:bigint,unit_price_cents:bigint>" in plan
