@@ -39,6 +39,25 @@ def lookback_slice(source: DataFrame, source_column: str, start: dt.date) -> Dat
     return source.where(F.col(source_column) >= F.lit(start.isoformat()).cast("date"))
 
 
+def id_block(key: str) -> Column:
+    """The block of 64 consecutive ids that ``key`` lies in."""
+    return F.shiftright(key, 6)
+
+
+def rows_of_listed_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose bigint ``key`` is in ``ids``; no row of ``df`` is shuffled.
+
+    The ids of a block become the bits of one number, and these numbers are
+    sent to every task.  Where ids are dense, as those of a sequence are,
+    that takes up to 64 times less memory than the ids themselves.
+    """
+    place = F.col(key).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    blocks = ids.where(F.col(key).isNotNull()).groupBy(id_block(key).alias("_block")).agg(F.bit_or(bit).alias("_listed"))
+    listed = (id_block(key) == F.col("_block")) & (F.getbit("_listed", place) == 1)
+    return df.join(F.broadcast(blocks), listed, "left_semi")
+
+
 def align_updates(target_columns: list[str], updates: DataFrame, on_schema_change: str) -> DataFrame:
     """Updates shaped for a merge into a table with ``target_columns``.
 

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from martforge.functions import date_literal
 
 from martforge.operators import intermediate, marts, revenue, staging
+from martforge.operators.incremental import id_block, rows_of_listed_ids
 from martforge.sources.raw import read_source
 
 # A window of up to so many orders sends their ids to every task, in some 16 MB, so that no other line is shuffled.
 FEW_ORDERS = 500_000
+# A larger window sends its ids as one number for each block of 64 ids, as long as they lie in up to so many blocks.
+FEW_BLOCKS = 500_000
 
 
 class ShopModels:
@@ -101,10 +104,15 @@ class ShopModels:
         self.__dict__.update(self._stored)
 
     @cached_property
-    def _window_ids(self) -> tuple[int, int, int]:
-        """Lowest and highest id of the window's orders and their number, from a scan of the orders alone."""
-        first, last, orders = self.stg_orders.agg(F.min("order_id"), F.max("order_id"), F.count("order_id")).first()
-        return (0, -1, 0) if first is None else (first, last, orders)
+    def _window_ids(self) -> tuple[int, int, int, int]:
+        """Lowest and highest id of the window's orders, their number and about how many blocks of ids they lie in.
+
+        A scan of the orders alone finds all four.
+        """
+        first, last, orders, blocks = self.stg_orders.agg(
+            F.min("order_id"), F.max("order_id"), F.count("order_id"), F.approx_count_distinct(id_block("order_id"))
+        ).first()
+        return (0, -1, 0, 0) if first is None else (first, last, orders, blocks)
 
     def _of_window(self, df: DataFrame) -> DataFrame:
         if self.orders_dated_from is None and self.order_ids is None:
@@ -112,12 +120,14 @@ class ShopModels:
         ids = self.stg_orders.select("order_id")
         if self.orders_dated_from is not None:
             # Ids rise with time, so this range lets the scan skip the row groups of older orders.
-            first, last, orders = self._window_ids
+            first, last, orders, blocks = self._window_ids
             df = df.where(F.col("order_id").between(first, last))
-            # Orders dated ahead leave few orders in the window, but ids from several months.
+            # Orders dated ahead bring ids from several months into the window, so the range holds many other orders.
             if orders <= FEW_ORDERS:
                 ids = F.broadcast(ids)
-        return df.join(ids, "order_id", "left_semi")
+            elif blocks <= FEW_BLOCKS:
+                return rows_of_listed_ids(df, ids, "order_id")
+        return df.join(ids, "order_id", "left_semi").select(*df.columns)
 
     def raw(self, name: str) -> DataFrame:
         if name in self.tables:

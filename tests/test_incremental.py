@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from martforge.operators.incremental import SchemaChangeError, lookback_start, merge_by_key
+from martforge.operators.incremental import SchemaChangeError, lookback_start, merge_by_key, rows_of_listed_ids
 from martforge.plans import revenue_runs as rr
 from martforge.plans.models import ShopModels
 from martforge.sources.storage import new_workspace
@@ -38,6 +38,16 @@ def test_merge_refuses_faulty_updates_and_keeps_absent_columns(spark):
         merge_by_key(target, twice, ["k"]).collect()
 
 
+def test_rows_of_listed_ids_are_exact_at_the_edges_of_blocks(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 127, 128, 200000000001, 2**63 - 1]
+    near = {i + d for i in ids for d in (-1, 0, 1) if -(2**63) <= i + d < 2**63}
+    df = spark.createDataFrame([(i, v) for i in [*near, None] for v in "ab"], "k bigint, v string")
+    listed = spark.createDataFrame([(i,) for i in [*ids, 63, None]], "k bigint")
+    got = rows_of_listed_ids(df, listed, "k")
+    assert got.columns == ["k", "v"]
+    assert sorted(map(tuple, got.collect())) == sorted((i, v) for i in ids for v in "ab")
+
+
 def test_lookback_start_of_empty_target(spark):
     empty = spark.createDataFrame([], "revenue_date date")
     assert lookback_start(empty, "revenue_date", 3) == dt.date(1899, 12, 29)

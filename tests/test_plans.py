@@ -73,6 +73,30 @@ def test_windows_of_few_and_of_many_orders_hold_the_same_rows(spark, small, monk
     assert few == rows() and few[1]
 
 
+def test_a_window_of_many_orders_shuffles_no_other_lines(spark, small, monkeypatch):
+    import datetime as dt
+
+    from martforge.plans import models
+
+    def rows(window):
+        tables = window.stg_order_items, window.stg_payments
+        return [_plan(t) for t in tables], [sorted(map(str, t.collect())) for t in tables]
+
+    few = rows(ShopModels(spark, small).orders_from(dt.date(2025, 6, 1)))[1]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the orders were too many to be sent around
+    monkeypatch.setattr(models, "FEW_ORDERS", 0)
+    try:
+        plans, many = rows(ShopModels(spark, small).orders_from(dt.date(2025, 6, 1)))
+        monkeypatch.setattr(models, "FEW_BLOCKS", 0)
+        scattered = rows(ShopModels(spark, small).orders_from(dt.date(2025, 6, 1)))[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert few == many == scattered and all(few)
+    for plan in plans:
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_order_fact_reads_only_needed_columns(spark, small):
     plan = _plan(ShopModels(spark, small).fct_orders)
     assert "ReadSchema: struct<order_id:bigint,quantity:bigint,unit_price_cents:bigint>" in plan
