@@ -128,6 +128,29 @@ def test_restart_after_a_stop_matches_an_uninterrupted_sequence(spark, tiny):
     assert sorted(map(tuple, restarted.read().collect())) == sorted(map(tuple, straight.read().collect()))
 
 
+def test_a_restart_with_windows_of_many_orders_matches_an_uninterrupted_sequence(spark, tiny, monkeypatch):
+    from martforge.plans import models
+
+    times = rr.monthly_run_times(dt.datetime(2025, 6, 1, 3), dt.datetime(2025, 8, 1, 3))
+    straight = rr.daily_revenue_table(spark, new_workspace(spark, "straight"))
+    rr.replay_daily_revenue_runs(spark, tiny, straight, times)
+
+    class Stop(Exception):
+        pass
+
+    def stop(segments):
+        raise Stop()
+
+    monkeypatch.setattr(models, "FEW_ORDERS", 0)  # every window counts as one of many orders
+    root = new_workspace(spark, "stopped")
+    with pytest.raises(Stop):
+        rr.replay_daily_revenue_runs(spark, tiny, rr.daily_revenue_table(spark, root), times,
+                                     before_commit=lambda run_time: stop if run_time == times[1] else None)
+    restarted = rr.daily_revenue_table(spark, root)
+    rr.replay_daily_revenue_runs(spark, tiny, restarted, times)
+    assert sorted(map(tuple, restarted.read().collect())) == sorted(map(tuple, straight.read().collect()))
+
+
 def test_drift_lists_only_differing_days(spark):
     inc = spark.createDataFrame(
         [(dt.date(2025, 1, 1), 1, 1, 1, 1), (dt.date(2025, 1, 2), 1, 1, 1, 1)],
