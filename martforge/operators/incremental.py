@@ -58,6 +58,18 @@ def rows_of_listed_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(blocks), listed, "left_semi")
 
 
+def rows_of_likely_ids(df: DataFrame, ids: DataFrame, key: str, places: int = 32_000_000) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``ids``, and a few others; no row of ``df`` is shuffled.
+
+    Each id is hashed to one of ``places`` bits, so every task gets at most
+    one number for 64 places, however scattered the ids are.  Rows whose id
+    shares a place with a listed one stay too: some 3 % of all others for a
+    million ids.  An exact join of what is left drops them.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(places)).alias("_place")
+    return rows_of_listed_ids(df.select("*", place), ids.select(place), "_place").select(*df.columns)
+
+
 def align_updates(target_columns: list[str], updates: DataFrame, on_schema_change: str) -> DataFrame:
     """Updates shaped for a merge into a table with ``target_columns``.
 

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from martforge.functions import date_literal
 
 from martforge.operators import intermediate, marts, revenue, staging
-from martforge.operators.incremental import id_block, rows_of_listed_ids
+from martforge.operators.incremental import id_block, rows_of_likely_ids, rows_of_listed_ids
 from martforge.sources.raw import read_source
 
 # A window of up to so many orders sends their ids to every task, in some 16 MB, so that no other line is shuffled.
 FEW_ORDERS = 500_000
 # A larger window sends its ids as one number for each block of 64 ids, as long as they lie in up to so many blocks.
+# Ids scattered over more blocks are hashed, which drops most other lines before the shuffle.
 FEW_BLOCKS = 500_000
 
 
@@ -127,6 +128,8 @@ class ShopModels:
                 ids = F.broadcast(ids)
             elif blocks <= FEW_BLOCKS:
                 return rows_of_listed_ids(df, ids, "order_id")
+            else:
+                df = rows_of_likely_ids(df, ids, "order_id")
         return df.join(ids, "order_id", "left_semi").select(*df.columns)
 
     def raw(self, name: str) -> DataFrame:

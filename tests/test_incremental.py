@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from martforge.operators.incremental import SchemaChangeError, lookback_start, merge_by_key, rows_of_listed_ids
+from martforge.operators.incremental import SchemaChangeError, lookback_start, merge_by_key, rows_of_likely_ids, rows_of_listed_ids
 from martforge.plans import revenue_runs as rr
 from martforge.plans.models import ShopModels
 from martforge.sources.storage import new_workspace
@@ -48,6 +48,16 @@ def test_rows_of_listed_ids_are_exact_at_the_edges_of_blocks(spark):
     assert sorted(map(tuple, got.collect())) == sorted((i, v) for i in ids for v in "ab")
 
 
+def test_rows_of_likely_ids_lose_none_and_keep_few_others(spark):
+    df = spark.range(-5000, 5000).selectExpr("id * 1000000007 as k", "id as v")
+    listed = df.where("v % 100 = 0").select("k").union(spark.sql("select cast(null as bigint)"))
+    got = rows_of_likely_ids(df, listed, "k", places=6400)
+    assert got.columns == ["k", "v"]
+    found = [r.v for r in got.collect()]
+    assert {v for v in range(-5000, 5000) if v % 100 == 0} <= set(found)
+    assert len(found) == len(set(found)) < 600
+
+
 def test_lookback_start_of_empty_target(spark):
     empty = spark.createDataFrame([], "revenue_date date")
     assert lookback_start(empty, "revenue_date", 3) == dt.date(1899, 12, 29)

@@ -97,6 +97,24 @@ def test_a_window_of_many_orders_shuffles_no_other_lines(spark, small, monkeypat
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_a_window_of_many_scattered_orders_drops_other_lines_before_the_shuffle(spark, small, monkeypatch):
+    import datetime as dt
+
+    from martforge.plans import models
+
+    monkeypatch.setattr(models, "FEW_ORDERS", 0)
+    monkeypatch.setattr(models, "FEW_BLOCKS", 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the orders were too many to be sent around
+    try:
+        window = ShopModels(spark, small).orders_from(dt.date(2025, 12, 1))
+        plans = [_plan(window.stg_order_items), _plan(window.stg_payments)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for plan in plans:
+        assert 0 < plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_order_fact_reads_only_needed_columns(spark, small):
     plan = _plan(ShopModels(spark, small).fct_orders)
     assert "ReadSchema: struct<order_id:bigint,quantity:bigint,unit_price_cents:bigint>" in plan
